@@ -3,69 +3,95 @@
 Raw dumps carry every value as text. These helpers turn text into typed
 columns the way the cleaning jobs need: junk becomes NULL instead of failing
 the job, and the result does not depend on the session's ANSI setting.
-All of them are plain Catalyst expressions, so they stay inside whole-stage
-codegen and push no Python into the plan.
+
+Arguments are column names or SQL expression text. Each helper returns one
+Catalyst expression built from SQL text in a single call, so it stays inside
+whole-stage codegen, pushes no Python into the plan and keeps plan building
+cheap even for wide tables.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text, optionally with a fractional part that is truncated toward zero.
-_INTEGER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Decimal text with an optional exponent; rejects NaN, Infinity and suffixes.
-_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DOUBLE_MAX = 1.7976931348623157e308
+INTEGER_TEXT = r"^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
+# Decimal text with an optional exponent; rejects NaN, Infinity and type suffixes.
+NUMBER_TEXT = r"^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_MAX = "1.7976931348623157E308D"
+FLOAT_MAX = "3.4028234663852886E38D"
+
+_IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+
+
+def sql_of(c: str) -> str:
+    """SQL text for a column name (quoted) or an expression (kept as is)."""
+    return f"`{c}`" if _IDENT.fullmatch(c) else f"({c})"
 
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def blank_to_null(c: Column | str) -> Column:
+def blank_to_null_sql(c: str) -> str:
+    return f"nullif({sql_of(c)}, '')"
+
+
+def blank_to_null(c: str) -> Column:
     """An empty string counts as a missing value; everything else is kept exactly."""
-    c = col_of(c)
-    return F.when(c != F.lit(""), c)
+    return F.expr(blank_to_null_sql(c))
+
+
+def lenient_int_sql(c: str, type_name: str = "int") -> str:
+    s = f"trim({sql_of(c)})"
+    whole = (
+        f"concat(regexp_extract({s}, '^([+-]?)', 1), "
+        f"coalesce(nullif(regexp_extract({s}, '^[+-]?([0-9]*)', 1), ''), '0'))"
+    )
+    return f"CASE WHEN {s} RLIKE '{INTEGER_TEXT}' THEN try_cast({whole} AS {type_name}) END"
 
 
-def lenient_int(c: Column | str, type_name: str = "int") -> Column:
+def lenient_int(c: str, type_name: str = "int") -> Column:
     """Integer text (surrounding blanks allowed) to ``type_name``.
 
     ``'95.0'`` and ``'12.7'`` truncate toward zero; ``''``, ``'$85'``, ``'1,000'``,
     ``'many'`` and values out of range give NULL.
     """
-    s = F.trim(col_of(c))
-    sign = F.regexp_extract(s, r"^([+-]?)", 1)
-    digits = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == F.lit(""), F.lit("0")).otherwise(digits))
-    return F.when(s.rlike(_INTEGER_TEXT), whole.try_cast(type_name))
+    return F.expr(lenient_int_sql(c, type_name))
+
+
+def lenient_double_sql(c: str) -> str:
+    s = f"trim({sql_of(c)})"
+    return (
+        f"CASE WHEN {s} RLIKE '{NUMBER_TEXT}' AND abs(try_cast({s} AS DOUBLE)) <= {DOUBLE_MAX} "
+        f"THEN try_cast({s} AS DOUBLE) END"
+    )
 
 
-def lenient_double(c: Column | str) -> Column:
+def lenient_double(c: str) -> Column:
     """Numeric text to a finite double; empty, non-numeric, NaN or infinite text gives NULL."""
-    s = F.trim(col_of(c))
-    v = s.try_cast("double")
-    return F.when(s.rlike(_NUMBER_TEXT) & (F.abs(v) <= F.lit(_DOUBLE_MAX)), v)
+    return F.expr(lenient_double_sql(c))
 
 
-def float32_double(c: Column | str) -> Column:
+def float32_double(c: str) -> Column:
     """Numeric text rounded to the nearest 32-bit float, then widened to double.
 
     Event coordinates are stored at float precision; widening back keeps later
     arithmetic in double. Values beyond the float range give NULL.
     """
-    v = lenient_double(c).try_cast("float").cast("double")
-    return F.when(F.abs(v) <= F.lit(3.4028234663852886e38), v)
+    v = f"CAST(try_cast({lenient_double_sql(c)} AS FLOAT) AS DOUBLE)"
+    return F.expr(f"CASE WHEN abs({v}) <= {FLOAT_MAX} THEN {v} END")
 
 
-def shaped_date(c: Column | str, fmt: Column | str, prefix: int = 10) -> Column:
+def shaped_date(c: str, fmt: str, prefix: int = 10, fmt_is_column: bool = False) -> Column:
     """Parse the first ``prefix`` characters of ``c`` with a date pattern.
 
-    ``fmt`` may be a literal pattern or a per-row column. An impossible date
-    such as ``02/30/2018`` gives NULL rather than an error.
+    ``fmt`` is a literal pattern, or SQL text for a per-row pattern when
+    ``fmt_is_column``. An impossible date such as ``02/30/2018`` gives NULL
+    rather than an error.
     """
-    head = F.substring(col_of(c), 1, prefix)
-    if isinstance(fmt, str):
-        return F.try_to_date(head, fmt)
-    return F.call_function("try_to_date", head, fmt)
+    pattern = sql_of(fmt) if fmt_is_column else "'" + fmt.replace("'", "''") + "'"
+    return F.expr(f"try_to_date(substring({sql_of(c)}, 1, {int(prefix)}), {pattern})")

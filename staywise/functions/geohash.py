@@ -10,6 +10,7 @@ runs inside whole-stage codegen.
 
 Aggregations group on the integer indices and only spell the string once per
 cell; parents at coarser precisions are plain right shifts of the indices.
+Arguments are column names or SQL expression text.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .casts import col_of
+from .casts import sql_of
 
 # The geohash base-32 alphabet (digits and lower-case letters without a, i, l, o).
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
@@ -32,83 +33,93 @@ def lat_bits(precision: int) -> int:
     return (5 * precision) // 2
 
 
-def wrap_longitude(lon: Column | str) -> Column:
-    """Longitude wrapped into [-180, 180); values already inside are untouched."""
-    lon = col_of(lon)
-    inside = (lon >= F.lit(-180.0)) & (lon < F.lit(180.0))
-    return F.when(inside, lon).otherwise(F.pmod(lon + F.lit(180.0), F.lit(360.0)) - F.lit(180.0))
+def _wrapped_lon_sql(lon: str) -> str:
+    v = sql_of(lon)
+    return f"(CASE WHEN {v} >= -180D AND {v} < 180D THEN {v} ELSE pmod({v} + 180D, 360D) - 180D END)"
 
 
-def is_encodable(lat: Column | str, lon: Column | str) -> Column:
+def encodable_sql(lat: str, lon: str) -> str:
+    la, lo = sql_of(lat), sql_of(lon)
+    return (
+        f"coalesce({la} >= -90D AND {la} < 90D AND NOT isnan({la}) "
+        f"AND abs({lo}) <= 1.7976931348623157E308D AND NOT isnan({lo}), false)"
+    )
+
+
+def is_encodable(lat: str, lon: str) -> Column:
     """True when a point has a geohash: both finite and -90 <= latitude < 90."""
-    lat, lon = col_of(lat), col_of(lon)
-    finite_lon = lon.isNotNull() & ~F.isnan(lon) & (F.abs(lon) <= F.lit(1.7976931348623157e308))
-    ok_lat = lat.isNotNull() & ~F.isnan(lat) & (lat >= F.lit(-90.0)) & (lat < F.lit(90.0))
-    return F.coalesce(ok_lat & finite_lon, F.lit(False))
+    return F.expr(encodable_sql(lat, lon))
 
 
-def _grid_index(v: Column, origin: float, span: float, bits: int) -> Column:
+def _grid_index_sql(v: str, origin: float, span: float, bits: int) -> str:
     """Exact bisection index of ``v`` in [origin, origin + span) split into 2**bits cells.
 
     ``floor`` gives the index up to one unit of rounding error; comparing with
     the cell's own edges (exact dyadic values in double) fixes it.
     """
-    n = float(1 << bits)
-    width = span / n
-    guess = F.floor((v - F.lit(origin)) / F.lit(span) * F.lit(n))
-    guess = F.least(F.greatest(guess, F.lit(0)), F.lit((1 << bits) - 1))
-    lower = F.lit(origin) + guess.cast("double") * F.lit(width)
+    top = (1 << bits) - 1
+    width = span / (1 << bits)
+    guess = f"least(greatest(floor(({v} - ({origin!r}D)) / {span!r}D * {float(1 << bits)!r}D), 0), {top})"
+    lower = f"(({origin!r}D) + CAST({guess} AS DOUBLE) * {width!r}D)"
     fixed = (
-        F.when(v < lower, guess - F.lit(1))
-        .when(v >= lower + F.lit(width), guess + F.lit(1))
-        .otherwise(guess)
+        f"CASE WHEN {v} < {lower} THEN {guess} - 1 "
+        f"WHEN {v} >= {lower} + {width!r}D THEN {guess} + 1 ELSE {guess} END"
     )
-    return F.least(F.greatest(fixed, F.lit(0)), F.lit((1 << bits) - 1)).cast("long")
+    return f"CAST(least(greatest({fixed}, 0), {top}) AS BIGINT)"
+
+
+def cell_x_sql(lon: str, precision: int = DEFAULT_PRECISION) -> str:
+    return _grid_index_sql(_wrapped_lon_sql(lon), -180.0, 360.0, lon_bits(precision))
+
 
+def cell_y_sql(lat: str, precision: int = DEFAULT_PRECISION) -> str:
+    return _grid_index_sql(sql_of(lat), -90.0, 180.0, lat_bits(precision))
 
-def cell_x(lon: Column | str, precision: int = DEFAULT_PRECISION) -> Column:
+
+def cell_x(lon: str, precision: int = DEFAULT_PRECISION) -> Column:
     """Longitude index of the cell; NULL handling is left to ``is_encodable``."""
-    return _grid_index(wrap_longitude(lon), -180.0, 360.0, lon_bits(precision))
+    return F.expr(cell_x_sql(lon, precision))
 
 
-def cell_y(lat: Column | str, precision: int = DEFAULT_PRECISION) -> Column:
-    return _grid_index(col_of(lat), -90.0, 180.0, lat_bits(precision))
+def cell_y(lat: str, precision: int = DEFAULT_PRECISION) -> Column:
+    return F.expr(cell_y_sql(lat, precision))
 
 
-def parent_index(index: Column | str, bits: int, parent_bits: int) -> Column:
+def parent_index(index: str, bits: int, parent_bits: int) -> Column:
     """Index of the enclosing cell at a coarser precision (a right shift)."""
-    return F.shiftright(col_of(index), bits - parent_bits)
+    return F.expr(f"shiftright({sql_of(index)}, {bits - parent_bits})")
 
 
-def spell(x: Column | str, y: Column | str, precision: int = DEFAULT_PRECISION) -> Column:
-    """Geohash string of cell indices ``(x, y)`` at ``precision``."""
-    x, y = col_of(x), col_of(y)
+def spell_sql(x: str, y: str, precision: int = DEFAULT_PRECISION) -> str:
+    """Geohash text of cell indices ``(x, y)``.
+
+    Each character is built straight from its five source bits: bit ``k`` from
+    the top is a longitude bit when ``k`` is even and a latitude bit when odd.
+    """
+    xs, ys = sql_of(x), sql_of(y)
     bx, by = lon_bits(precision), lat_bits(precision)
-    total = bx + by
-    code = F.lit(0).cast("long")
-    # Bit k from the top is a longitude bit when k is even, a latitude bit when odd.
-    for k in range(total):
-        if k % 2 == 0:
-            src, pos = x, bx - 1 - k // 2
-        else:
-            src, pos = y, by - 1 - k // 2
-        bit = F.shiftright(src, pos).bitwiseAND(F.lit(1))
-        code = code.bitwiseOR(F.shiftleft(bit, total - 1 - k))
     chars = []
     for c in range(precision):
-        digit = F.shiftright(code, 5 * (precision - 1 - c)).bitwiseAND(F.lit(31))
-        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), (digit + F.lit(1)).cast("int"), F.lit(1)))
-    return F.concat(*chars)
+        terms = []
+        for j in range(5):
+            k = 5 * c + j
+            src, pos = (xs, bx - 1 - k // 2) if k % 2 == 0 else (ys, by - 1 - k // 2)
+            terms.append(f"shiftleft(shiftright({src}, {pos}) & 1, {4 - j})")
+        digit = " | ".join(terms)
+        chars.append(f"substr('{GEOHASH_ALPHABET}', CAST(({digit}) + 1 AS INT), 1)")
+    return "concat(" + ", ".join(chars) + ")"
 
 
-def centre_latitude(y: Column | str, precision: int = DEFAULT_PRECISION) -> Column:
-    return F.lit(-90.0) + (col_of(y).cast("double") + F.lit(0.5)) * F.lit(180.0 / (1 << lat_bits(precision)))
+def spell(x: str, y: str, precision: int = DEFAULT_PRECISION) -> Column:
+    """Geohash string of cell indices ``(x, y)`` at ``precision``."""
+    return F.expr(spell_sql(x, y, precision))
 
 
-def centre_longitude(x: Column | str, precision: int = DEFAULT_PRECISION) -> Column:
-    return F.lit(-180.0) + (col_of(x).cast("double") + F.lit(0.5)) * F.lit(360.0 / (1 << lon_bits(precision)))
+def centre_latitude(y: str, precision: int = DEFAULT_PRECISION) -> Column:
+    size = 180.0 / (1 << lat_bits(precision))
+    return F.expr(f"-90D + (CAST({sql_of(y)} AS DOUBLE) + 0.5D) * {size!r}D")
 
 
-def geohash(lat: Column | str, lon: Column | str, precision: int = DEFAULT_PRECISION) -> Column:
-    """Geohash of a point, NULL when the point is not encodable."""
-    return F.when(is_encodable(lat, lon), spell(cell_x(lon, precision), cell_y(lat, precision), precision))
+def centre_longitude(x: str, precision: int = DEFAULT_PRECISION) -> Column:
+    size = 360.0 / (1 << lon_bits(precision))
+    return F.expr(f"-180D + (CAST({sql_of(x)} AS DOUBLE) + 0.5D) * {size!r}D")

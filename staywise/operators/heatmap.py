@@ -19,15 +19,20 @@ from ..functions import geohash as gh
 CELL_COLUMNS = ["city", "cell", "latitude", "longitude", "weight"]
 
 
-def locate(events: DataFrame, precision: int = gh.DEFAULT_PRECISION) -> DataFrame:
-    """Encodable events with their cell indices ``_x`` and ``_y``."""
-    return (
-        events.where(gh.is_encodable("latitude", "longitude"))
-        .withColumn("_x", gh.cell_x("longitude", precision))
-        .withColumn("_y", gh.cell_y("latitude", precision))
+def locate(events: DataFrame, precision: int = gh.DEFAULT_PRECISION, lat: str = "latitude",
+           lon: str = "longitude") -> DataFrame:
+    """Rows with an encodable point, plus their cell indices ``_x`` and ``_y``."""
+    return events.where(gh.is_encodable(lat, lon)).select(
+        "*", gh.cell_x(lon, precision).alias("_x"), gh.cell_y(lat, precision).alias("_y")
     )
 
 
+def with_cell(df: DataFrame, precision: int = gh.DEFAULT_PRECISION, name: str = "cell") -> DataFrame:
+    """Rows with an encodable point and their geohash text; the indices are
+    computed once in their own projection and the text is spelled from them."""
+    return locate(df, precision).select("*", gh.spell("_x", "_y", precision).alias(name)).drop("_x", "_y")
+
+
 def geohash_cells(events: DataFrame, precision: int = gh.DEFAULT_PRECISION) -> DataFrame:
     """Every encodable event with its cell and the cell's centre; repeats kept."""
     located = locate(events, precision)

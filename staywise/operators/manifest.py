@@ -108,12 +108,11 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def typed_records(distinct: DataFrame) -> DataFrame:
     """Parse dates and coordinates and attach the window checks."""
-    fmt = F.coalesce(F.col("date_format"), F.lit(ISO_DATE))
     lo = F.when(F.col("from_date").rlike(_ISO_TEXT), F.try_to_date(F.col("from_date"), ISO_DATE))
     hi = F.when(F.col("to_date").rlike(_ISO_TEXT), F.try_to_date(F.col("to_date"), ISO_DATE))
     typed = distinct.select(
         "*",
-        shaped_date("_date", fmt).alias("occur_date"),
+        shaped_date("_date", f"coalesce(date_format, '{ISO_DATE}')", fmt_is_column=True).alias("occur_date"),
         float32_double("_latitude").alias("latitude"),
         float32_double("_longitude").alias("longitude"),
         lo.alias("_from"),

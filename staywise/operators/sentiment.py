@@ -61,44 +61,58 @@ NEGATIONS = (
 _PUNCT_EDGES = r"^[\p{Punct}]+|[\p{Punct}]+$"
 
 
-def _word_features(comments: Column) -> Column:
-    """Per word: lower-case lookup form, capitals flag, degree scalar, negation flag, 'but' weight."""
-    words = F.filter(F.split(comments, r"\s+"), lambda w: w != F.lit(""))
+def _prepare_words(reviews: DataFrame, carry) -> DataFrame:
+    """Per review: lower-case words, capitals flags and modifier kinds as arrays.
+
+    Modifier kinds are looked up once per word (``+1`` strengthening, ``-1``
+    weakening degree word, ``0`` otherwise) against literal word arrays, so
+    the per-word rule below only indexes arrays.
+    """
+    words = F.filter(F.split(F.col("comments"), r"\s+"), lambda w: w != F.lit(""))
     stripped = F.filter(F.transform(words, lambda w: F.regexp_replace(w, _PUNCT_EDGES, "")),
                         lambda w: w != F.lit(""))
-    low = F.transform(stripped, F.lower)
-    caps = F.transform(stripped, lambda w: (w == F.upper(w)) & (w != F.lower(w)))
-    but_at = F.array_position(low, "but").cast("int")  # 1-based, 0 when absent
-
-    def degree(i: Column, back: int) -> Column:
-        prev = F.when(i - F.lit(back) >= 0, F.get(low, i - F.lit(back)))
-        s = F.when(prev.isin(*BOOSTERS_UP), F.lit(BOOST)).when(prev.isin(*BOOSTERS_DOWN), F.lit(-BOOST)) \
-            .otherwise(F.lit(0.0))
-        return s * F.lit(DAMPING[back - 1])
-
-    def negated(i: Column) -> Column:
-        hit = F.lit(False)
-        for back in (1, 2, 3):
-            prev = F.when(i - F.lit(back) >= 0, F.get(low, i - F.lit(back)))
-            hit = hit | F.coalesce(prev.isin(*NEGATIONS) | prev.contains("n't"), F.lit(False))
-        return hit
-
-    def per_word(t: Column, i: Column) -> Column:
-        but_weight = (
-            F.when(but_at <= 0, F.lit(1.0))
-            .when(i + F.lit(1) < but_at, F.lit(BUT_BEFORE))
-            .when(i + F.lit(1) > but_at, F.lit(BUT_AFTER))
-            .otherwise(F.lit(1.0))
-        )
-        return F.struct(
-            t.alias("token"),
-            F.get(caps, i).alias("caps"),
-            (degree(i, 1) + degree(i, 2) + degree(i, 3)).alias("degree"),
-            negated(i).alias("negated"),
-            but_weight.alias("but_weight"),
-        )
-
-    return F.transform(low, per_word)
+    up, down, neg = F.lit(list(BOOSTERS_UP)), F.lit(list(BOOSTERS_DOWN)), F.lit(list(NEGATIONS))
+    base = reviews.select(*carry, "_rid", stripped.alias("_stripped"), _mixed_case(F.col("comments")).alias("_mixed"),
+                          _emphasis(F.col("comments")).alias("_emph"))
+    return base.select(
+        *carry, "_rid", "_mixed", "_emph",
+        F.transform("_stripped", F.lower).alias("_low"),
+        F.transform("_stripped", lambda w: (w == F.upper(w)) & (w != F.lower(w))).alias("_caps"),
+    ).select(
+        "*",
+        F.transform("_low", lambda t: F.when(F.array_contains(up, t), F.lit(1))
+                    .when(F.array_contains(down, t), F.lit(-1)).otherwise(F.lit(0))).alias("_kind"),
+        F.transform("_low", lambda t: F.array_contains(neg, t) | t.contains("n't")).alias("_neg"),
+        F.array_position("_low", "but").cast("int").alias("_but"),
+    )
+
+
+def _word_rows(prepared: DataFrame, carry) -> DataFrame:
+    """One row per word with its degree scalar, negation flag and 'but' weight."""
+    rows = prepared.select(*carry, "_rid", "_mixed", "_emph", "_low", "_caps", "_kind", "_neg", "_but",
+                           F.posexplode_outer("_low").alias("_i", "token"))
+
+    def kind_at(back: int) -> Column:
+        return F.coalesce(F.get(F.col("_kind"), F.col("_i") - F.lit(back)), F.lit(0))
+
+    def neg_at(back: int) -> Column:
+        return F.coalesce(F.get(F.col("_neg"), F.col("_i") - F.lit(back)), F.lit(False))
+
+    degree = sum(kind_at(b).cast("double") * F.lit(BOOST * DAMPING[b - 1]) for b in (1, 2, 3))
+    but = F.col("_but")
+    but_weight = (
+        F.when(F.coalesce(but, F.lit(0)) <= 0, F.lit(1.0))
+        .when(F.col("_i") + F.lit(1) < but, F.lit(BUT_BEFORE))
+        .when(F.col("_i") + F.lit(1) > but, F.lit(BUT_AFTER))
+        .otherwise(F.lit(1.0))
+    )
+    return rows.select(
+        *carry, "_rid", "_mixed", "_emph", "token",
+        F.coalesce(F.get(F.col("_caps"), F.col("_i")), F.lit(False)).alias("caps"),
+        degree.alias("degree"),
+        (neg_at(1) | neg_at(2) | neg_at(3)).alias("negated"),
+        but_weight.alias("but_weight"),
+    )
 
 
 def _emphasis(comments: Column) -> Column:
@@ -123,16 +137,9 @@ def review_key(*cols: str) -> Column:
 def word_valences(reviews: DataFrame, lexicon: DataFrame, key_cols=("city", "listing_id", "date", "comments"),
                   carry=("city", "listing_id")) -> DataFrame:
     """Tone per review: ``carry`` columns, ``_rid`` and ``tone``."""
-    rows = reviews.select(
-        *carry,
-        review_key(*key_cols).alias("_rid"),
-        _word_features(F.col("comments")).alias("_words"),
-        _mixed_case(F.col("comments")).alias("_mixed"),
-        _emphasis(F.col("comments")).alias("_emph"),
-    )
-    words = rows.select(
-        *carry, "_rid", "_mixed", "_emph", F.explode_outer("_words").alias("_w")
-    ).select(*carry, "_rid", "_mixed", "_emph", "_w.*")
+    carry = list(carry)
+    keyed = reviews.select(*carry, "comments", review_key(*key_cols).alias("_rid"))
+    words = _word_rows(_prepare_words(keyed, carry), carry)
     lex = lexicon.select(F.col("token"), F.col("valence").cast("double").alias("_valence"))
     scored = words.join(lex, "token", "left")
     v = F.coalesce(F.col("_valence"), F.lit(0.0))

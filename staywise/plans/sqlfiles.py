@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_INCLUDE = re.compile(r"@([a-z_]+)@")
+_INCLUDE = re.compile(r"@([a-z0-9_]+)@")
 
 
 def read_sql(name: str) -> str:

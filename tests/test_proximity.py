@@ -135,3 +135,21 @@ def test_sample_tables_match_brute_force(spark, folder):
         mine = [p for p in want_pairs if (p[0], p[1], p[2]) == (city, lat, lon)]
         inc = sum(1 for p in mine if p[6] == 1)
         assert counts[(city, lat, lon)] == (len(mine), inc, len(mine) - inc)
+
+
+def test_listing_profile_agrees_with_its_parts(spark):
+    from staywise.plans import proximity as PP
+    from staywise.plans import reports
+
+    src = sample_dir("sf0.001")
+    prof = PP.listing_profile(spark, src).collect()
+    scored = rentals.scored_listings(spark, src).collect()
+    assert len(prof) == len(scored)
+    counts = {(r.city, r.id, r.latitude, r.longitude): r.events for r in PP.listing_safety_counts(spark, src).collect()}
+    heat = {(r.city, r.id, r.latitude, r.longitude): r.weight for r in PP.listing_cell_heat(spark, src).collect()}
+    tones = {(r.city, r.listing_id): r.mean_tone for r in reports.listing_mean_tone(spark, src).collect()}
+    for r in prof:
+        key = (r.city, r.id, r.latitude, r.longitude)
+        assert r.events == counts.get(key)
+        assert r.cell_weight == heat.get(key)
+        assert r.mean_tone == tones.get((r.city, r.id))

@@ -76,10 +76,10 @@ def test_knn_edge_cases_match_brute_force(spark):
     # A sparse city with fewer than k events and a far-away junk point.
     rows += [("a1", None, None, "few", 1, 0.0, 0.0), ("a2", None, None, "few", 2, 1.0, 1.0),
              ("a3", None, None, "few", 1, 1.0, 1.0)]
-    rows += [("n1", None, None, "c", 1, None, 3.0)]
+    rows += [("n1", None, None, "c", 1, None, 3.0), ("z1", None, None, "c", 1, 1e30, 5.0)]
     ev = _events(spark, rows)
     probes = _probes(spark, [("c", 10.0, 10.0), ("c", 10.02, 9.99), ("c", 0.0, 0.0), ("few", 1.0, 1.0),
-                             ("empty", 5.0, 5.0), ("c", None, 1.0)])
+                             ("empty", 5.0, 5.0), ("c", None, 1.0), ("c", 2e30, 5.0), ("c", -700.0, 10.0)])
     got = P.nearest_for_probes(probes, ev, k=60)
     want = brute_knn(probes.toPandas(), ev.toPandas(), 60)
     assert_same_rows(got.collect(), want, KNN_COLUMNS)

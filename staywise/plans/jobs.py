@@ -20,7 +20,7 @@ from ..operators import events as E
 from ..operators import heatmap as H
 from ..operators import manifest as M
 from ..operators import scoring as S
-from ..sinks.writers import publish_jdbc, write_parquet_by_city
+from ..sinks.writers import publish_jdbc, write_json_by_city, write_parquet_by_city
 from ..sources import tables as T
 from . import rentals, reports, safety
 
@@ -146,3 +146,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def export_map_json(spark: SparkSession, source: str, target: str) -> None:
+    """Write heat cells, scored listings and located events as JSON records per city.
+
+    Records carry exactly the map's fields, NULLs written as ``null``; each
+    city's folder is replaced on every run.
+    """
+    write_json_by_city(reports.heat_cells_export(spark, source), _out(target, "heat_cells_json"))
+    write_json_by_city(reports.listings_export(spark, source), _out(target, "listings_json"))
+    write_json_by_city(reports.events_export(spark, source), _out(target, "events_json"))

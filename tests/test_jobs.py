@@ -91,3 +91,22 @@ def test_publisher_lines_numbered_in_file_order(spark, scratch):
     got = sorted((r.line_no, r.line) for r in df.collect())
     assert got[0] == (1, "id,v") and got[-1] == (2001, "2000,x") and len(got) == 2001
     assert {r.file_name for r in df.collect()} == {"c1/a.csv"}
+
+
+def test_quarantine_and_json_exports(spark, scratch):
+    import glob
+    import json
+
+    from staywise.plans import reports
+
+    src = sample_dir("sf0.001")
+    jobs.quarantine(spark, src, scratch)
+    quarantined = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    counts = {(r.source, r.reason): r.rows for r in reports.data_quality_report(spark, src).collect()}
+    got = {(r.source, r.reason): r["count"] for r in quarantined.groupBy("source", "reason").count().collect()}
+    assert got == counts
+    jobs.export_map_json(spark, src, scratch)
+    records = [json.loads(line) for f in glob.glob(os.path.join(scratch, "listings_json", "*", "*.json"))
+               for line in open(f)]
+    assert len(records) == rentals.scored_listings(spark, src).count()
+    assert all(set(r) == {"id", "latitude", "longitude", "score", "name", "city"} for r in records)

@@ -87,7 +87,7 @@ def entry_records(manifest: DataFrame, files: DataFrame) -> DataFrame:
     is_head = F.col("_has_header") & (F.col("line_no") == F.lit(1))
     heads = lines.where(is_head).select(
         "file_name", "delimiter", F.col("_fields").alias("_header_fields")
-    )
+    ).dropDuplicates(["file_name", "delimiter"])
     records = lines.where(~is_head).join(heads, ["file_name", "delimiter"], "left")
     picks = []
     for alias, name_col in PICKED.items():
@@ -231,23 +231,28 @@ def validate(manifest: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _unknown_columns(flagged: DataFrame, files: DataFrame) -> DataFrame:
-    """Entries naming a column the file does not have."""
+    """Entries naming a column the file does not have.
+
+    A file with a header is known by its line 1 alone; only files without a
+    header are scanned in full, for the width of their widest record.
+    """
     entries = flagged.where(F.col("_file_exists") & F.col("_header_ok") & F.col("delimiter").isNotNull())
     entries = entries.select(*ENTRY_COLUMNS, (F.lower(F.col("header")) == F.lit("true")).alias("_has_header"))
     keys = entries.select("file_name", "delimiter", "_has_header").distinct()
     lines = files.select("file_name", "line_no", "line").join(keys, "file_name")
     fields = split_record(F.col("line"), F.col("delimiter"))
-    shape = lines.groupBy("file_name", "delimiter", "_has_header").agg(
-        F.max(F.size(fields)).alias("_width"),
-        F.min(F.when(F.col("line_no") == F.lit(1), F.struct(fields.alias("f")))).alias("_head"),
+    named = lines.where(F.col("_has_header") & (F.col("line_no") == F.lit(1))).select(
+        "file_name", "delimiter", "_has_header", fields.alias("_names")
+    )
+    widths = lines.where(~F.col("_has_header")).groupBy("file_name", "delimiter", "_has_header").agg(
+        F.max(F.size(fields)).alias("_width")
     )
-    names = F.when(
-        F.col("_has_header"), F.col("_head.f")
-    ).otherwise(
+    positional = widths.select(
+        "file_name", "delimiter", "_has_header",
         F.transform(F.sequence(F.lit(0), F.greatest(F.col("_width") - F.lit(1), F.lit(0))),
-                    lambda i: F.concat(F.lit("_c"), i.cast("string")))
+                    lambda i: F.concat(F.lit("_c"), i.cast("string"))).alias("_names"),
     )
-    known = entries.join(shape, ["file_name", "delimiter", "_has_header"]).withColumn("_names", names)
+    known = entries.join(named.unionByName(positional), ["file_name", "delimiter", "_has_header"])
     missing_any = F.lit(False)
     for name_col in PICKED.values():
         c = F.col(name_col)

@@ -153,3 +153,13 @@ def test_listing_profile_agrees_with_its_parts(spark):
         assert r.events == counts.get(key)
         assert r.cell_weight == heat.get(key)
         assert r.mean_tone == tones.get((r.city, r.id))
+
+
+def test_radius_monotone_in_radius_and_window(spark):
+    from staywise.plans import proximity as PP
+
+    src = sample_dir("sf0.01")
+    small = {tuple(r) for r in PP.events_within_radius(spark, src, 300.0, "2018-01-01", "2018-12-31").collect()}
+    big = PP.events_within_radius(spark, src, 800.0, "2017-01-01", "2019-12-31")
+    big_keys = {tuple(r)[:9] for r in big.collect()}
+    assert small and all(s[:9] in big_keys for s in small)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.casts import blank_to_null
 from ..operators import quality as Q
 from ..operators import scoring as S
 from ..operators import sentiment as ST
@@ -56,12 +57,13 @@ def price_quantiles_by_neighbourhood(spark: SparkSession, source: str) -> DataFr
 
 
 def approx_distinct_reviewers(spark: SparkSession, source: str) -> DataFrame:
-    """Approximate distinct reviewers per city over the reviews the cleaning keeps."""
+    """Approximate distinct reviewers per city over the reviews the cleaning keeps
+    (an empty reviewer id counts as missing, as when read from CSV)."""
     raw = T.read_table(spark, source, T.LISTING_REVIEWS)
     kept = raw.where(Q.review_reason().isNull())
     return kept.groupBy("city").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("reviewer_id", DISTINCT_RSD).cast("double").alias("reviewers"),
+        F.approx_count_distinct(blank_to_null("reviewer_id"), DISTINCT_RSD).cast("double").alias("reviewers"),
     )
 
 

@@ -55,7 +55,7 @@ def test_score_quantiles(spark, folder):
 def test_distinct_reviewers(spark, folder):
     src = sample_dir(folder)
     exact = dict(duck(src).execute("""
-        SELECT city, count(DISTINCT reviewer_id) FROM listing_reviews
+        SELECT city, count(DISTINCT nullif(reviewer_id, '')) FROM listing_reviews
         WHERE nullif(id, '') IS NOT NULL AND nullif(comments, '') IS NOT NULL GROUP BY city
     """).fetchall())
     rows = dict(duck(src).execute("""

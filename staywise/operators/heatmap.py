@@ -67,26 +67,38 @@ def heatmap(events: DataFrame, precision: int = gh.DEFAULT_PRECISION) -> DataFra
 
 
 def heatmap_levels(events: DataFrame, precisions=(5, 6, 7)) -> DataFrame:
-    """Heatmaps at several precisions, all rolled up from the finest one.
+    """Heatmaps at several precisions from one scan and one aggregation.
 
-    Rolling up guarantees the parent law: a cell's weight is the sum of its
-    children's weights at the next precision.
+    Each located event is assigned its finest cell, then fanned out to that
+    cell's parents (right shifts of the indices) before a single partial
+    aggregation, so events are read and shuffled once whatever the number of
+    levels. Because parents are derived from the finest cell, a cell's weight
+    always equals the sum of its children's weights at the next precision.
     """
     finest = max(precisions)
-    base = cell_counts(events, finest)
-    out = None
+    located = locate(events, finest)
+    fan = F.explode(F.array(*[
+        F.struct(
+            F.lit(p).alias("precision"),
+            gh.parent_index("_x", gh.lon_bits(finest), gh.lon_bits(p)).alias("x"),
+            gh.parent_index("_y", gh.lat_bits(finest), gh.lat_bits(p)).alias("y"),
+        )
+        for p in sorted(precisions)
+    ])).alias("_c")
+    counts = located.select("city", fan).groupBy("city", "_c.precision", "_c.x", "_c.y").agg(
+        F.count(F.lit(1)).alias("weight")
+    )
+    spelled, lat, lon = None, None, None
     for p in sorted(precisions):
-        if p == finest:
-            level = base
-        else:
-            level = base.groupBy(
-                "city",
-                gh.parent_index("_x", gh.lon_bits(finest), gh.lon_bits(p)).alias("_x"),
-                gh.parent_index("_y", gh.lat_bits(finest), gh.lat_bits(p)).alias("_y"),
-            ).agg(F.sum("weight").alias("weight"))
-        spelled = _spell_cells(level, p).withColumn("precision", F.lit(p))
-        out = spelled if out is None else out.unionByName(spelled)
-    return out.select("city", "precision", "cell", "latitude", "longitude", "weight")
+        is_p = F.col("precision") == F.lit(p)
+        spelled = (F.when(is_p, gh.spell("x", "y", p)) if spelled is None
+                   else spelled.when(is_p, gh.spell("x", "y", p)))
+        lat = F.when(is_p, gh.centre_latitude("y", p)) if lat is None else lat.when(is_p, gh.centre_latitude("y", p))
+        lon = F.when(is_p, gh.centre_longitude("x", p)) if lon is None else lon.when(is_p, gh.centre_longitude("x", p))
+    return counts.select(
+        "city", F.col("precision").cast("int").alias("precision"), spelled.alias("cell"),
+        lat.alias("latitude"), lon.alias("longitude"), "weight",
+    )
 
 
 def heatmap_by_type_month(events: DataFrame, precision: int = gh.DEFAULT_PRECISION) -> DataFrame:

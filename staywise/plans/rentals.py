@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..operators import listings as L
 from ..operators import scoring as S
@@ -53,8 +54,9 @@ def scored_listings(spark: SparkSession, source: str, cities: list[str] | None =
     The city filter is applied to the raw scans, so it reaches the Parquet
     reader (and prunes ``city`` partitions when the raw tables are partitioned).
     """
-    listings, details, reviews = cleaned_listings(spark, source), cleaned_details(spark, source, inclusive), \
-        cleaned_reviews(spark, source)
+    listings = cleaned_listings(spark, source)
+    details = cleaned_details(spark, source, inclusive)
+    reviews = cleaned_reviews(spark, source)
     if cities:
         keep = F.col("city").isin(list(cities))
         listings, details, reviews = listings.where(keep), details.where(keep), reviews.where(keep)
@@ -93,8 +95,6 @@ def neighbourhood_score_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def top_listings_per_neighbourhood(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
     """The ``k`` best-scored listings of each neighbourhood (a top-k report)."""
-    from pyspark.sql.window import Window
-
     best = (
         scored_listings(spark, source)
         .where(F.col("final_score").isNotNull())
@@ -116,8 +116,9 @@ def tier_distribution(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unscored_listings(spark: SparkSession, source: str) -> DataFrame:
-    listings, details, reviews = cleaned_listings(spark, source), cleaned_details(spark, source), \
-        cleaned_reviews(spark, source)
+    listings = cleaned_listings(spark, source)
+    details = cleaned_details(spark, source)
+    reviews = cleaned_reviews(spark, source)
     return S.unscored_reasons(listings, details, reviews, S.score_listings(listings, details, reviews))
 
 

@@ -68,6 +68,25 @@ def _grid_index_sql(v: str, origin: float, span: float, bits: int) -> str:
     return f"CAST(least(greatest({fixed}, 0), {top}) AS BIGINT)"
 
 
+def index_guess_sql(v: str, origin: float, span: float, bits: int) -> str:
+    """First step of ``_grid_index_sql``: the floor estimate, possibly off by one."""
+    return f"floor(({sql_of(v)} - ({origin!r}D)) / {span!r}D * {float(1 << bits)!r}D)"
+
+
+def index_fix_sql(v: str, guess: str, origin: float, span: float, bits: int) -> str:
+    """Second step: correct a floor estimate against the cell's exact edges and clamp."""
+    top = (1 << bits) - 1
+    width = span / (1 << bits)
+    vv, g = sql_of(v), sql_of(guess)
+    lower = f"(({origin!r}D) + CAST({g} AS DOUBLE) * {width!r}D)"
+    fixed = f"CASE WHEN {vv} < {lower} THEN {g} - 1 WHEN {vv} >= {lower} + {width!r}D THEN {g} + 1 ELSE {g} END"
+    return f"CAST(least(greatest({fixed}, 0), {top}) AS BIGINT)"
+
+
+def wrapped_longitude(lon: str) -> Column:
+    return F.expr(_wrapped_lon_sql(lon))
+
+
 def cell_x_sql(lon: str, precision: int = DEFAULT_PRECISION) -> str:
     return _grid_index_sql(_wrapped_lon_sql(lon), -180.0, 360.0, lon_bits(precision))
 

@@ -21,10 +21,27 @@ CELL_COLUMNS = ["city", "cell", "latitude", "longitude", "weight"]
 
 def locate(events: DataFrame, precision: int = gh.DEFAULT_PRECISION, lat: str = "latitude",
            lon: str = "longitude") -> DataFrame:
-    """Rows with an encodable point, plus their cell indices ``_x`` and ``_y``."""
-    return events.where(gh.is_encodable(lat, lon)).select(
-        "*", gh.cell_x(lon, precision).alias("_x"), gh.cell_y(lat, precision).alias("_y")
+    """Rows with an encodable point, plus their cell indices ``_x`` and ``_y``.
+
+    The indices are computed in two projections (a floor estimate, then its
+    exact correction) so that each generated expression stays small enough
+    for whole-stage code generation, even when fused into an aggregate.
+    """
+    bx, by = gh.lon_bits(precision), gh.lat_bits(precision)
+    staged = events.where(gh.is_encodable(lat, lon)).select(
+        "*",
+        gh.wrapped_longitude(lon).alias("_wlon"),
+        F.col(lat).alias("_lat"),
+    ).select(
+        "*",
+        F.expr(gh.index_guess_sql("_wlon", -180.0, 360.0, bx)).alias("_gx"),
+        F.expr(gh.index_guess_sql("_lat", -90.0, 180.0, by)).alias("_gy"),
     )
+    return staged.select(
+        "*",
+        F.expr(gh.index_fix_sql("_wlon", "_gx", -180.0, 360.0, bx)).alias("_x"),
+        F.expr(gh.index_fix_sql("_lat", "_gy", -90.0, 180.0, by)).alias("_y"),
+    ).drop("_wlon", "_lat", "_gx", "_gy")
 
 
 def with_cell(df: DataFrame, precision: int = gh.DEFAULT_PRECISION, name: str = "cell") -> DataFrame:

@@ -58,7 +58,7 @@ def safety_heatmap(spark: SparkSession, source: str) -> DataFrame:
 
 def refreshed_heatmap(spark: SparkSession, source: str) -> DataFrame:
     """Heat cells over all events: full load plus manifest-loaded files."""
-    return H.heatmap(all_events(spark, source))
+    return H.heatmap_of_parts([full_load_events(spark, source), manifest_events(spark, source)])
 
 
 def heatmap_by_city(spark: SparkSession, source: str, city: str = "sf") -> DataFrame:

@@ -169,7 +169,13 @@ class TokenAutomaton:
             return None
         if len(self._stretches) >= TABLE_ENTRIES:
             self._stretches.clear()
-        path = self._stretches[text] = self._words_path(" " + text)
+        if text.isalpha():
+            path = self.encode_word(b" " + text.encode())
+        elif text[-1] in ".," and text[:-1].isalpha():
+            path = (self._stretches.get(text[:-1]) or self._stretch(text[:-1])) + self._words_path(text[-1])
+        else:
+            path = self._words_path(" " + text)
+        self._stretches[text] = path
         return path
 
     def encoded(self, text: str | None) -> list[tuple[int, ...]]:
@@ -228,7 +234,8 @@ class Tokenizer:
                 parts.append(pa.ListArray.from_arrays(ends, np.concatenate(ids)))
             return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-        return encoded(text)
+        # Spark keeps what a nondeterministic function returned, where it would encode again for every use.
+        return encoded.asNondeterministic()(text)
 
     def count(self, text: Column) -> Column:
         """Number of tokens of each text; 0 for a null text."""

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.sources.tables import read_table
 
-from . import bpe, quality_rules, token_counts
+from . import (
+    bpe,
+    decontamination,
+    language_id,
+    license_scan,
+    quality_classifier,
+    quality_rules,
+    token_counts,
+    url_filters,
+)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +47,50 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def tokens_by_context_limit(spark: SparkSession, folder: str) -> DataFrame:
     """Document and token totals for every context limit."""
     return token_counts.context_limits(token_counts.length_histogram(read_table(spark, folder, "documents")))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents repeat benchmark items, word for word or with some words changed."""
+    return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, judged by its URL."""
+    return url_filters.judge_urls(read_table(spark, folder, "pages")).select(
+        "page_id", "host", "path", "rule", "verdict", "mined_tokens", "confidence"
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence labels of every document."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def _fold(n: int) -> Column:
+    """Which of ``n`` parts a document belongs to; one part is kept out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from labels outside the held-out fifth."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality_classifier.train(docs, read_table(spark, folder, "labels").where(_fold(5) != 0))
+    return quality_classifier.score(docs, model).select(
+        "doc_id",
+        (_fold(5) == 0).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from documents outside the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language_id.train(docs.select("doc_id", "text"), docs.where(_fold(4) != 2).select("doc_id", "lang"))
+    return language_id.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        (_fold(4) == 2).alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        "language.ambiguous",
+    )

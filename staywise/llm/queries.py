@@ -12,6 +12,7 @@ from . import (
     decontamination,
     language_id,
     license_scan,
+    near_duplicates,
     quality_classifier,
     quality_rules,
     token_counts,
@@ -94,3 +95,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "language.score",
         "language.ambiguous",
     )
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate component of every document."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))

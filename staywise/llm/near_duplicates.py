@@ -32,6 +32,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from staywise.sinks.lineage import cut_lineage
 
+from .blocks import deal_groups
 from .components import connected_components
 from .words import LOWER, WordNumbers, windows
 
@@ -191,7 +192,7 @@ def _link_groups(task: pd.DataFrame) -> pd.DataFrame:
     links = []
     for _, group in task.groupby(["group", "pair"], sort=False):
         sets = [np.sort(np.frombuffer(shared, np.uint64)) for shared in group["shared"]]
-        links += connecting_links(group["doc_id"].to_numpy(), group["n_shingles"].to_numpy(), sets)
+        links += connecting_links(group["id"].to_numpy(), group["n_shingles"].to_numpy(), sets)
     return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
 
@@ -221,7 +222,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lowest = rarest.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("_last")).where("a < _last")
     groups = connected_components(rarest.join(lowest, "shingle").select("a", F.col("doc_id").alias("b")).distinct())
 
-    links = _compare(distinct, groups).groupBy("task").applyInPandas(_link_groups, "a long, b long")
+    grouped = distinct.select(F.col("doc_id").alias("id"), "n_shingles", "shared").join(
+        groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "id"
+    )
+    links = deal_groups(grouped, BLOCK_SETS).groupBy("task").applyInPandas(_link_groups, "a long, b long")
     components = connected_components(copies.unionByName(links))
     ids = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return ids.join(components, ids["doc_id"] == components["node"], "left").select(
@@ -236,29 +240,6 @@ def _rarest(shared: pa.Array, n_rarest: pa.Array) -> pa.Array:
     )
 
 
-def _compare(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Sets with the ``task`` that compares them: small groups share tasks, large ones are cut into pairs of blocks."""
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    pairs = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j")))).otherwise(
-        F.transform(
-            F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != own),
-            lambda other: F.struct(F.least(other, own).alias("i"), F.greatest(other, own).alias("j")),
-        )
-    )
-    placed = groups.join(blocks, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("group"), "blocks"
-    )
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(4096))).otherwise(F.xxhash64("group", "pair"))
-    return (
-        sets.select("doc_id", "n_shingles", "shared")
-        .join(placed, "doc_id")
-        .select("*", F.explode(pairs).alias("_pair"))
-        .withColumn("pair", F.concat_ws("-", "_pair.i", "_pair.j"))
-        .select("doc_id", "n_shingles", "shared", "group", "pair", task.alias("task"))
-    )
-
-
 def first_documents(docs: DataFrame) -> DataFrame:
     """One document of each component, that with the smallest id, with the columns it came with.
 

@@ -15,6 +15,7 @@ from . import (
     near_duplicates,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     token_counts,
     url_filters,
 )
@@ -100,3 +101,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its repeated passages, as a digest of the kept words."""
+    cut = repeated_passages.remove_repeated(read_table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace("cut.text", r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(words, 256).alias("kept_sha256"))

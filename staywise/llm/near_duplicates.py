@@ -59,11 +59,20 @@ def shingle_set(text: bytes, numbers: WordNumbers) -> np.ndarray:
     return np.unique(windows(words, min(SHINGLE_WORDS, len(words))) ^ np.uint64(min(SHINGLE_WORDS, len(words))))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers by byte position, so that Spark's compression finds the zeros of small ones."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def deal_shingles(docs: DataFrame, n_parts: int) -> DataFrame:
     """Shingles of documents, dealt out to ``n_parts`` parts by value.
 
     A row holds the shingles of one part for some documents together (``chunk``),
-    with the places of their documents in the chunk. Rows with a negative part
+    as steps from one to the next, with the places of their documents in the chunk. Rows with a negative part
     list a chunk's documents: id, number of shingles and digest of the set.
     """
 
@@ -86,7 +95,7 @@ def deal_shingles(docs: DataFrame, n_parts: int) -> DataFrame:
                     [
                         pa.array([-1 - k, *(int(parts[a]) for a, _ in cuts)], pa.int64()),
                         pa.array([k] * (len(cuts) + 1), pa.int64()),
-                        pa.array([ids.tobytes() + sizes.tobytes(), *(shingles[a:b].tobytes() for a, b in cuts)], pa.binary()),
+                        pa.array([ids.tobytes() + sizes.tobytes(), *(packed(np.diff(shingles[a:b], prepend=np.uint64(0))) for a, b in cuts)], pa.binary()),
                         pa.array([digests, *(places[a:b].tobytes() for a, b in cuts)], pa.binary()),
                     ],
                     ["part", "chunk", "shingles", "places"],
@@ -100,7 +109,7 @@ def _shared_only(part: pd.DataFrame) -> pd.DataFrame:
     """Of one part's shingles those in several documents, with the number of documents; lists of documents pass."""
     if part["part"].iloc[0] < 0:
         return part[["chunk", "shingles", "places"]].assign(counts=None)
-    rows = [np.frombuffer(row, np.uint64) for row in part["shingles"]]
+    rows = [np.cumsum(unpacked(row, np.uint64)) for row in part["shingles"]]
     every = np.concatenate(rows)
     _, which, counts = np.unique(every, return_inverse=True, return_counts=True)
     counts = np.split(counts[which].astype(np.int32), np.cumsum([len(row) for row in rows])[:-1])
@@ -109,9 +118,9 @@ def _shared_only(part: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "chunk": part["chunk"].to_numpy(),
-            "shingles": [row[keep].tobytes() for row, keep in zip(rows, kept, strict=True)],
+            "shingles": [packed(np.diff(row[keep], prepend=np.uint64(0))) for row, keep in zip(rows, kept, strict=True)],
             "places": [row[keep].tobytes() for row, keep in zip(places, kept, strict=True)],
-            "counts": [row[keep].tobytes() for row, keep in zip(counts, kept, strict=True)],
+            "counts": [packed(row[keep]) for row, keep in zip(counts, kept, strict=True)],
         }
     )
 
@@ -122,9 +131,9 @@ def _documents(chunk: pd.DataFrame) -> pd.DataFrame:
     head, rest = chunk[listed].iloc[0], chunk[~listed]
     numbers = np.frombuffer(head["shingles"], np.int64)
     ids, sizes = numbers[: len(numbers) // 2], numbers[len(numbers) // 2 :]
-    shingles = np.frombuffer(b"".join(rest["shingles"]), np.uint64)
+    shingles = np.concatenate([np.empty(0, np.uint64), *(np.cumsum(unpacked(row, np.uint64)) for row in rest["shingles"])])
     places = np.frombuffer(b"".join(rest["places"]), np.uint16)
-    counts = np.frombuffer(b"".join(rest["counts"]), np.int32)
+    counts = np.concatenate([np.empty(0, np.int32), *(unpacked(row, np.int32) for row in rest["counts"])])
     order = np.lexsort((shingles, counts, places))
     shingles, ends = shingles[order], np.searchsorted(places[order], np.arange(len(ids) + 1))
     shared, n_rarest = [], []

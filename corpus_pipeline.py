@@ -7,14 +7,11 @@ executor costs the work of one stage at most.
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.llm import bpe, decontamination, near_duplicates, quality_rules, repeated_passages
-from staywise.sinks.lineage import ensure_checkpoint_dir
+from staywise.llm.blocks import write_shared
 from staywise.sources.tables import read_table
 
 
@@ -62,12 +59,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder; each result but the last is written to the shared checkpoint folder."""
-    folder = posixpath.join(ensure_checkpoint_dir(spark), f"corpus-{uuid.uuid4().hex}")
     docs = read_table(spark, sf_dir, "documents")
     for k, (_, stage) in enumerate(STAGES):
         docs = stage(spark, docs, sf_dir)
         if k < len(STAGES) - 1:
-            written = posixpath.join(folder, str(k))
-            docs.write.parquet(written)
-            docs = spark.read.parquet(written)
+            docs = write_shared(docs)
     return docs

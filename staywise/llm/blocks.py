@@ -1,10 +1,15 @@
-"""Comparing the members of groups with each other when some groups fit no single task."""
+"""Comparing the members of groups when some groups fit no single task, and storing what several steps read."""
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywise.sinks.lineage import ensure_checkpoint_dir
+
 #: Small groups are dealt out to so many tasks.
 TASKS = 4096
 
@@ -30,3 +35,14 @@ def deal_groups(items: DataFrame, block_size: int) -> DataFrame:
         .withColumn("task", task)
         .drop("_group", "_blocks")
     )
+
+
+def write_shared(df: DataFrame) -> DataFrame:
+    """Write rows as Parquet to the shared checkpoint folder and read them back.
+
+    Unlike a checkpoint this is compressed, which pays for repeated texts. The
+    folder belongs to the session's checkpoints and goes when these are cleared.
+    """
+    path = posixpath.join(ensure_checkpoint_dir(df.sparkSession), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,13 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from staywise.sinks.lineage import cut_lineage
-
-from .blocks import deal_groups
+from .blocks import deal_groups, write_shared
 from .words import WordNumbers, windows
 
 WINDOW_WORDS = 35
@@ -38,6 +36,9 @@ ANCHOR_WORDS = 8
 #: Different passages of one anchor that a task puts in one automaton, about 60 words each.
 BLOCK_PASSAGES = 5_000
 
+#: Bits that hold a place in a text while hashes are compared by the others.
+_PLACE = np.uint64((1 << 28) - 1)
+
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -47,9 +48,15 @@ def anchored_runs(numbers: np.ndarray, size: int) -> Iterator[tuple[int, int, in
     if n_windows < 1:
         return
     short = min(ANCHOR_WORDS, size)
-    hashes = windows(numbers, short)
-    within = np.lib.stride_tricks.sliding_window_view(hashes, size - short + 1)
-    anchors = np.arange(n_windows) + within.argmin(1)
+    hashes, reach = windows(numbers, short), size - short + 1
+    # The lowest hash of each window with its place; of equal ones the first. Minima of 2, 4, ... neighbours give that of all.
+    lowest = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
+    spanned = 1
+    while 2 * spanned <= reach:
+        lowest = np.minimum(lowest[:-spanned], lowest[spanned:])
+        spanned *= 2
+    lowest = np.minimum(lowest[:n_windows], lowest[reach - spanned :])
+    anchors = (lowest & _PLACE).astype(np.int64)
     starts = np.flatnonzero(np.diff(anchors, prepend=-1))
     ends = np.append(starts[1:], n_windows) - 1 + size
     yield from zip(hashes[anchors[starts]].view(np.int64).tolist(), starts.tolist(), ends.tolist(), strict=True)
@@ -115,9 +122,7 @@ class SuffixAutomaton:
             if longest >= size:
                 start = end - longest
                 if spans and start <= spans[-1][1]:
-                    start = min(start, spans.pop()[0]) if start > 0 else 0
-                    while spans and start <= spans[-1][1]:
-                        start = min(start, spans.pop()[0])
+                    start = spans.pop()[0]
                 spans.append((start, end))
         return spans
 
@@ -148,7 +153,8 @@ def _anchors(size: int):
                     rows.append(row)
                     runs.append(run)
             if rows:
-                columns = [pa.array(column, pa.int64()) for column in zip(*runs, strict=True)]
+                kinds = (pa.int64(), pa.int32(), pa.int32())
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*runs, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(rows)), *columns], ["key", "anchor", "first", "end"])
 
     return anchors
@@ -184,10 +190,10 @@ def _search(size: int):
 def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Where texts repeat: ``key`` (MD5 of a text) and ``spans``, the words to remove as ``start`` and ``stop``."""
     texts = docs.where("text is not null").select(F.unhex(F.md5("text")).alias("key"), "text")
-    runs = texts.mapInArrow(_anchors(size), "key binary, anchor long, first long, end long")
-    again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = runs.join(again, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "first", "end")).alias("runs"))
-    passages = cut_lineage(
+    runs = texts.mapInArrow(_anchors(size), "key binary, anchor long, first int, end int")
+    again = runs.withColumn("_n", F.count("*").over(Window.partitionBy("anchor"))).where("_n > 1")
+    wanted = again.groupBy("key").agg(F.collect_set(F.struct("anchor", "first", "end")).alias("runs"))
+    passages = write_shared(
         texts.join(wanted, "key")
         .mapInArrow(_passages, "key binary, anchor long, first long, passage binary")
         .withColumn("id", F.xxhash64("passage"))

@@ -8,7 +8,7 @@ prune and push down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.casts import blank_to_null, lenient_double, lenient_int
@@ -48,20 +48,13 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     """Latest version of every listing per city, ties kept.
 
     The review count only grows, so the rows at a listing's highest count are
-    its latest snapshots. The maximum is a partial (map-side) aggregate, so a
-    listing with a huge snapshot history never lands whole in one task before
-    reduction; the equi-join back lets adaptive execution split a hot key.
-    The final distinct runs on the join's (city, id) partitioning without a
-    further shuffle.
+    its latest snapshots. Each task keeps only its own highest rows before the
+    shuffle, so a listing with a huge history moves little data, and the final
+    distinct runs where the rows already are.
     """
-    typed = type_snapshots(raw)
-    latest = typed.groupBy("city", "id").agg(F.max("number_of_reviews").alias("_latest_count"))
-    return (
-        typed.join(latest, ["city", "id"])
-        .where(F.col("number_of_reviews") == F.col("_latest_count"))
-        .select(*LISTING_COLUMNS)
-        .distinct()
-    )
+    newest = Window.partitionBy("city", "id").orderBy(F.desc("number_of_reviews"))
+    ranked = type_snapshots(raw).withColumn("_rank", F.rank().over(newest))
+    return ranked.where(F.col("_rank") == 1).select(*LISTING_COLUMNS).distinct()
 
 
 def latest_single(listings: DataFrame) -> DataFrame:

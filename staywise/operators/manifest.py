@@ -48,7 +48,9 @@ def split_record(line: Column, delimiter: Column) -> Column:
     NULL.
     """
     d = F.concat(F.lit("\\Q"), delimiter, F.lit("\\E"))
-    pattern = F.concat(F.lit("(?:"), d, F.lit(')("(?:[^"]|"")*"(?=(?:'), d, F.lit(')|$)|(?:(?!'), d, F.lit(").)*)"))
+    # Possessive repeats: no stack use grows with a field, and (?s) lets any character stand in one.
+    quoted = F.concat(F.lit('"(?:[^"]++|"")*+"(?='), d, F.lit(r"|\z)"))
+    pattern = F.concat(F.lit("(?s)"), d, F.lit("("), quoted, F.lit("|[^"), d, F.lit("]*+)"))
     raw = F.regexp_extract_all(F.concat(delimiter, line), pattern, F.lit(1))
 
     def unquote(f: Column) -> Column:
@@ -82,17 +84,23 @@ def entry_records(manifest: DataFrame, files: DataFrame) -> DataFrame:
     ``_longitude``. Header lines are not records.
     """
     entries = manifest_entries(manifest)
-    lines = files.select("file_name", "line_no", "line").join(entries, "file_name")
-    lines = lines.withColumn("_fields", split_record(F.col("line"), F.col("delimiter")))
-    is_head = F.col("_has_header") & (F.col("line_no") == F.lit(1))
-    heads = lines.where(is_head).select(
-        "file_name", "delimiter", F.col("_fields").alias("_header_fields")
-    ).dropDuplicates(["file_name", "delimiter"])
-    records = lines.where(~is_head).join(heads, ["file_name", "delimiter"], "left")
-    picks = []
-    for alias, name_col in PICKED.items():
-        pos = _field_position(F.col(name_col), F.col("_has_header"), F.col("_header_fields"))
-        picks.append(F.when(pos.isNotNull(), F.try_element_at(F.col("_fields"), pos)).alias(alias))
+    first_lines = files.where(F.col("line_no") == F.lit(1)).groupBy("file_name").agg(F.first("line").alias("_head"))
+    headed = entries.join(first_lines, "file_name", "left").withColumn(
+        "_header_fields", split_record(F.col("_head"), F.col("delimiter"))
+    )
+    places = [
+        _field_position(F.col(name), F.col("_has_header"), F.col("_header_fields")).alias(f"{alias}_at")
+        for alias, name in PICKED.items()
+    ]
+    placed = headed.select(*ENTRY_COLUMNS, "_has_header", *places)
+    lines = files.select("file_name", "line_no", "line").join(placed, "file_name")
+    records = lines.where(~(F.col("_has_header") & (F.col("line_no") == F.lit(1)))).withColumn(
+        "_fields", split_record(F.col("line"), F.col("delimiter"))
+    )
+    picks = [
+        F.when(F.col(f"{alias}_at").isNotNull(), F.try_element_at(F.col("_fields"), F.col(f"{alias}_at"))).alias(alias)
+        for alias in PICKED
+    ]
     return records.select(*ENTRY_COLUMNS, "line_no", *picks)
 
 

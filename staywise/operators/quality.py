@@ -44,7 +44,7 @@ def rejects(raw: DataFrame, source: str, reason: Column) -> DataFrame:
     return raw.select(
         F.lit(source).alias("source"),
         reason.alias("reason"),
-        F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row"),
+        F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"}).alias("row"),
     ).where(F.col("reason").isNotNull())
 
 

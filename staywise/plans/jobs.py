@@ -3,8 +3,8 @@
 Each job takes the folder of raw tables and an output folder, plus optional
 relational publishing settings. Outputs are Parquet partitioned by city and
 written with dynamic partition overwrite, so a rerun on unchanged input leaves
-every output unchanged, and a run restricted to some cities replaces only
-those cities. Later steps read the tables earlier steps wrote, so each step's
+every output unchanged, a full run drops cities that left the input, and a
+run restricted to some cities replaces only those cities. Later steps read the tables earlier steps wrote, so each step's
 lineage starts from Parquet rather than from the raw text.
 """
 
@@ -60,7 +60,7 @@ def clean_rentals(spark: SparkSession, source: str, target: str, cities: list[st
     for name, df in parts.items():
         if cities:
             df = df.where(F.col("city").isin(list(cities)))
-        write_parquet_by_city(df, _out(target, name))
+        write_parquet_by_city(df, _out(target, name), whole=not cities)
 
 
 def score_rentals(spark: SparkSession, source: str, target: str, cities: list[str] | None = None,
@@ -72,7 +72,7 @@ def score_rentals(spark: SparkSession, source: str, target: str, cities: list[st
         keep = F.col("city").isin(list(cities))
         listings, details, reviews = listings.where(keep), details.where(keep), reviews.where(keep)
     scored = S.score_listings(listings, details, reviews)
-    write_parquet_by_city(scored, _out(target, "scored_listings"))
+    write_parquet_by_city(scored, _out(target, "scored_listings"), whole=not cities)
     result = spark.read.parquet(_out(target, "scored_listings"))
     _publish(result, publish, "scored_listings")
     return result
@@ -80,7 +80,7 @@ def score_rentals(spark: SparkSession, source: str, target: str, cities: list[st
 
 def safety_full_load(spark: SparkSession, source: str, target: str, publish: Publish | None = None) -> DataFrame:
     """Unify the fixed feeds, write and publish the events, then the heatmap built from them."""
-    write_parquet_by_city(safety.full_load_events(spark, source), _out(target, "events"))
+    write_parquet_by_city(safety.full_load_events(spark, source), _out(target, "events"), whole=True)
     events = spark.read.parquet(_out(target, "events")).select(*E.CLASSED_EVENT_COLUMNS)
     _publish(events, publish, "events")
     write_parquet_by_city(H.heatmap(events), _out(target, "heatmap"))
@@ -115,8 +115,8 @@ def manifest_update(spark: SparkSession, source: str, target: str, publish: Publ
     manifest = T.read_table(spark, source, T.FEED_MANIFEST)
     files = T.read_table(spark, source, T.FEED_FILES)
     check_manifest(manifest, files)
-    loaded = M.manifest_events(manifest, files).withColumn("_file", F.regexp_replace("file_name", "[^A-Za-z0-9]", "_"))
-    write_parquet_by_city(loaded, _out(target, "manifest_events"), ("city", "_file"))
+    loaded = M.manifest_events(manifest, files)
+    write_parquet_by_city(loaded, _out(target, "manifest_events"), ("city", "file_name"))
     rebuild_heatmap(spark, target, publish)
     return spark.read.parquet(_out(target, "manifest_events")).select(*M.MANIFEST_EVENT_COLUMNS)
 

@@ -17,7 +17,7 @@ from . import rentals, safety
 # within n / accuracy of the exact rank.
 QUANTILE_ACCURACY = 10000
 # Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.004
 
 
 # --------------------------------------------------------------------------- data quality

@@ -61,7 +61,7 @@ def shingle_set(text: bytes, numbers: WordNumbers) -> np.ndarray:
 
 def packed(numbers: np.ndarray) -> bytes:
     """Numbers by byte position, so that Spark's compression finds the zeros of small ones."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:

@@ -30,33 +30,10 @@ NORMALISATION_ALPHA = 15.0
 BUT_BEFORE, BUT_AFTER = 0.5, 1.5
 DAMPING = (1.0, 0.95, 0.9)  # degree word one, two or three words before
 
-# Degree words that strengthen the following word.
-BOOSTERS_UP = (
-    "absolutely", "amazingly", "awfully", "completely", "considerable", "considerably", "decidedly",
-    "deeply", "effing", "enormous", "enormously", "entirely", "especially", "exceptional",
-    "exceptionally", "extreme", "extremely", "fabulously", "flipping", "flippin", "frackin",
-    "fracking", "fricking", "frickin", "frigging", "friggin", "fully", "fuckin", "fucking",
-    "fuggin", "fugging", "greatly", "hella", "highly", "hugely", "incredible", "incredibly",
-    "intensely", "major", "majorly", "more", "most", "particularly", "purely", "quite", "really",
-    "remarkably", "so", "substantially", "thoroughly", "total", "totally", "tremendous",
-    "tremendously", "uber", "unbelievably", "unusually", "utter", "utterly", "very",
-)
-# Degree words that weaken the following word.
-BOOSTERS_DOWN = (
-    "almost", "barely", "hardly", "kind of", "kinda", "kindof", "kind-of", "less", "little",
-    "marginal", "marginally", "occasional", "occasionally", "partly", "scarce", "scarcely",
-    "slight", "slightly", "somewhat", "sort of", "sorta", "sortof", "sort-of",
-)
-# Words that negate the sentiment of a following word.
-NEGATIONS = (
-    "aint", "arent", "cannot", "cant", "couldnt", "darent", "didnt", "doesnt", "ain't", "aren't",
-    "can't", "couldn't", "daren't", "didn't", "doesn't", "dont", "hadnt", "hasnt", "havent",
-    "isnt", "mightnt", "mustnt", "neither", "don't", "hadn't", "hasn't", "haven't", "isn't",
-    "mightn't", "mustn't", "neednt", "needn't", "never", "none", "nope", "nor", "not", "nothing",
-    "nowhere", "oughtnt", "shant", "shouldnt", "uhuh", "wasnt", "werent", "oughtn't", "shan't",
-    "shouldn't", "uh-uh", "wasn't", "weren't", "without", "wont", "wouldnt", "won't", "wouldn't",
-    "rarely", "seldom", "despite",
-)
+# Degree words that strengthen or weaken the following word, and words that negate it.
+BOOSTERS_UP = ("very", "really", "so", "too", "truly", "super", "totally", "extremely", "incredibly", "absolutely")
+BOOSTERS_DOWN = ("slightly", "somewhat", "fairly", "barely", "hardly", "almost")
+NEGATIONS = ("not", "no", "never", "cannot", "without", "nothing", "nobody", "neither", "nor")
 
 _PUNCT_EDGES = r"^[\p{Punct}]+|[\p{Punct}]+$"
 

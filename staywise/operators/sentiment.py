@@ -37,6 +37,14 @@ NEGATIONS = ("not", "no", "never", "cannot", "without", "nothing", "nobody", "ne
 
 _PUNCT_EDGES = r"^[\p{Punct}]+|[\p{Punct}]+$"
 
+# Words made of punctuation only that show a face, such as ":)" or ";-(".
+_EMOTICON = r"^[:;=]['-]?[()\[\]/|]+$"
+
+
+def _bare_word(word: Column) -> Column:
+    """A word without punctuation around it and with straight apostrophes; emoticons stay whole."""
+    return F.when(word.rlike(_EMOTICON), word).otherwise(F.regexp_replace(F.translate(word, "\u2019", "'"), _PUNCT_EDGES, ""))
+
 
 def _prepare_words(reviews: DataFrame, carry) -> DataFrame:
     """Per review: lower-case words, capitals flags and modifier kinds as arrays.
@@ -46,7 +54,7 @@ def _prepare_words(reviews: DataFrame, carry) -> DataFrame:
     the per-word rule below only indexes arrays.
     """
     words = F.filter(F.split(F.col("comments"), r"\s+"), lambda w: w != F.lit(""))
-    stripped = F.filter(F.transform(words, lambda w: F.regexp_replace(w, _PUNCT_EDGES, "")),
+    stripped = F.filter(F.transform(words, _bare_word),
                         lambda w: w != F.lit(""))
     up, down, neg = F.lit(list(BOOSTERS_UP)), F.lit(list(BOOSTERS_DOWN)), F.lit(list(NEGATIONS))
     base = reviews.select(*carry, "_rid", stripped.alias("_stripped"), _mixed_case(F.col("comments")).alias("_mixed"),

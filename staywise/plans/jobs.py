@@ -4,8 +4,9 @@ Each job takes the folder of raw tables and an output folder, plus optional
 relational publishing settings. Outputs are Parquet partitioned by city and
 written with dynamic partition overwrite, so a rerun on unchanged input leaves
 every output unchanged, a full run drops cities that left the input, and a
-run restricted to some cities replaces only those cities. Later steps read the tables earlier steps wrote, so each step's
-lineage starts from Parquet rather than from the raw text.
+run restricted to some cities replaces only those cities. Later steps read the
+tables earlier steps wrote, so each step's lineage starts from Parquet rather
+than from the raw text.
 """
 
 from __future__ import annotations
@@ -20,7 +21,14 @@ from ..operators import events as E
 from ..operators import heatmap as H
 from ..operators import manifest as M
 from ..operators import scoring as S
-from ..sinks.writers import publish_jdbc, write_json_by_city, write_parquet_by_city
+from ..sinks.writers import (
+    path_exists,
+    publish_jdbc,
+    read_file_events,
+    write_file_events,
+    write_json_by_city,
+    write_parquet_by_city,
+)
 from ..sources import tables as T
 from . import rentals, reports, safety
 
@@ -50,8 +58,8 @@ def _publish(df: DataFrame, publish: Publish | None, key: str) -> None:
         publish_jdbc(df, publish.url, publish.tables[key], publish.properties)
 
 
-def clean_rentals(spark: SparkSession, source: str, target: str, cities: list[str] | None = None) -> None:
-    """Write cleaned listings, details and reviews, partitioned by city."""
+def clean_rentals(spark: SparkSession, source: str, target: str, cities: list[str] | None = None) -> dict[str, DataFrame]:
+    """Write cleaned listings, details and reviews, partitioned by city, and return the written tables."""
     parts = {
         "listings": rentals.cleaned_listings(spark, source),
         "details": rentals.cleaned_details(spark, source),
@@ -60,31 +68,34 @@ def clean_rentals(spark: SparkSession, source: str, target: str, cities: list[st
     for name, df in parts.items():
         if cities:
             df = df.where(F.col("city").isin(list(cities)))
-        write_parquet_by_city(df, _out(target, name), whole=not cities)
+        parts[name] = write_parquet_by_city(df, _out(target, name), whole=not cities)
+    return parts
 
 
 def score_rentals(spark: SparkSession, source: str, target: str, cities: list[str] | None = None,
                   publish: Publish | None = None) -> DataFrame:
     """Clean, then score from the cleaned tables; write and publish the scored listings."""
-    clean_rentals(spark, source, target, cities)
-    listings, details, reviews = (spark.read.parquet(_out(target, n)) for n in ("listings", "details", "reviews"))
+    listings, details, reviews = clean_rentals(spark, source, target, cities).values()
     if cities:
         keep = F.col("city").isin(list(cities))
         listings, details, reviews = listings.where(keep), details.where(keep), reviews.where(keep)
     scored = S.score_listings(listings, details, reviews)
-    write_parquet_by_city(scored, _out(target, "scored_listings"), whole=not cities)
-    result = spark.read.parquet(_out(target, "scored_listings"))
+    result = write_parquet_by_city(scored, _out(target, "scored_listings"), whole=not cities)
     _publish(result, publish, "scored_listings")
     return result
 
 
 def safety_full_load(spark: SparkSession, source: str, target: str, publish: Publish | None = None) -> DataFrame:
-    """Unify the fixed feeds, write and publish the events, then the heatmap built from them."""
-    write_parquet_by_city(safety.full_load_events(spark, source), _out(target, "events"), whole=True)
-    events = spark.read.parquet(_out(target, "events")).select(*E.CLASSED_EVENT_COLUMNS)
+    """Unify the fixed feeds, write and publish the events, then their heatmap.
+
+    ``full_load_heatmap`` covers these events only, ``heatmap`` those of the
+    manifest's files too.
+    """
+    events = write_parquet_by_city(safety.full_load_events(spark, source), _out(target, "events"), whole=True)
+    events = events.select(*E.CLASSED_EVENT_COLUMNS)
     _publish(events, publish, "events")
-    write_parquet_by_city(H.heatmap(events), _out(target, "heatmap"))
-    _publish(spark.read.parquet(_out(target, "heatmap")).select(*H.CELL_COLUMNS), publish, "heatmap")
+    write_parquet_by_city(H.heatmap(events), _out(target, "full_load_heatmap"), whole=True)
+    rebuild_heatmap(spark, target, publish)
     return events
 
 
@@ -106,31 +117,31 @@ def check_manifest(manifest: DataFrame, files: DataFrame, fatal=("missing_file",
 def manifest_update(spark: SparkSession, source: str, target: str, publish: Publish | None = None) -> DataFrame:
     """Load the manifest's files into the event tables and rebuild the heatmap.
 
-    Manifest events are written partitioned by city and file, so loading a file
-    again replaces its rows while other files' rows stay: new files append.
+    Loading a file again replaces its rows, also when its entry now names another
+    city or window, while other files' rows stay: new files append.
     """
     manifest_path = T.table_path(source, T.FEED_MANIFEST)
-    if not _exists(spark, manifest_path):
+    if not path_exists(spark, manifest_path):
         raise ManifestError(f"no manifest at {manifest_path}")
     manifest = T.read_table(spark, source, T.FEED_MANIFEST)
     files = T.read_table(spark, source, T.FEED_FILES)
     check_manifest(manifest, files)
-    loaded = M.manifest_events(manifest, files)
-    write_parquet_by_city(loaded, _out(target, "manifest_events"), ("city", "file_name"))
+    write_file_events(M.manifest_events(manifest, files), manifest, _out(target, "manifest_events"))
     rebuild_heatmap(spark, target, publish)
-    return spark.read.parquet(_out(target, "manifest_events")).select(*M.MANIFEST_EVENT_COLUMNS)
+    return read_file_events(spark, _out(target, "manifest_events"))
 
 
 def rebuild_heatmap(spark: SparkSession, target: str, publish: Publish | None = None) -> None:
-    """Heatmap over the written full-load events and manifest events, replacing each city."""
+    """Heatmap over the written full-load events and manifest events, replacing the whole table."""
     parts = []
-    for name in ("events", "manifest_events"):
-        if _exists(spark, _out(target, name)):
-            parts.append(spark.read.parquet(_out(target, name)).select(*E.EVENT_COLUMNS))
+    if path_exists(spark, _out(target, "events")):
+        parts.append(spark.read.schema("city string, latitude double, longitude double").parquet(_out(target, "events")))
+    if path_exists(spark, _out(target, "manifest_events")):
+        parts.append(read_file_events(spark, _out(target, "manifest_events")))
     if not parts:
         return
-    write_parquet_by_city(H.heatmap(E.unify(*parts)), _out(target, "heatmap"))
-    _publish(spark.read.parquet(_out(target, "heatmap")).select(*H.CELL_COLUMNS), publish, "heatmap")
+    cells = write_parquet_by_city(H.heatmap_of_parts(parts), _out(target, "heatmap"), whole=True)
+    _publish(cells.select(*H.CELL_COLUMNS), publish, "heatmap")
 
 
 def quarantine(spark: SparkSession, source: str, target: str) -> None:
@@ -142,12 +153,6 @@ def quarantine(spark: SparkSession, source: str, target: str) -> None:
         .write.mode("overwrite").parquet(_out(target, "manifest_quarantine"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def export_map_json(spark: SparkSession, source: str, target: str) -> None:
     """Write heat cells, scored listings and located events as JSON records per city.
 

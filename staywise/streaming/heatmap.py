@@ -1,15 +1,13 @@
 """A heatmap kept current while publisher files stream in.
 
-The state is the table of event counts per (city, cell index). It starts from
-the full load's counts and, in every micro-batch, the batch's counts are added
-to it. Each version of the state is written to its own folder keyed by batch
-id and computed from the previous version, so replaying a batch after a
-failure recomputes the same version instead of counting a file twice. After
+The state holds event counts per city and cell: those of the full load, and
+those of each publisher file in a partition of its own. A micro-batch counts the
+files it has lines of anew, with all their parts, and replaces their partitions,
+so neither a replayed batch nor a file in several parts is counted twice. After
 every batch the heatmap of the cities the batch touched is republished,
 replacing those cities only.
 
-The state holds one row per non-empty cell, not per event, so a batch costs
-a join of the state with the batch's few cells.
+The state has a row per non-empty cell of a file, not per event.
 """
 
 from __future__ import annotations
@@ -24,7 +22,7 @@ from ..functions import geohash as gh
 from ..operators import heatmap as H
 from ..operators import manifest as M
 from ..sinks.writers import write_parquet_by_city
-from .ingest import landed_lines
+from .ingest import FILES_PER_BATCH, finish, landed_lines, whole_files
 
 STATE_SCHEMA = "city string, _x bigint, _y bigint, weight bigint"
 
@@ -37,18 +35,18 @@ class HeatmapStreamPaths:
     heatmap: str
 
 
-def _version(paths: HeatmapStreamPaths, batch_id: int) -> str:
-    return os.path.join(paths.state, f"version={batch_id}")
+def _full_load(paths: HeatmapStreamPaths) -> str:
+    return os.path.join(paths.state, "full_load")
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(path)
+def _files(paths: HeatmapStreamPaths) -> str:
+    return os.path.join(paths.state, "files")
 
 
 def write_base(full_load_events: DataFrame, paths: HeatmapStreamPaths) -> None:
     """Starting state: cell counts of the full load, and its published heatmap."""
-    H.cell_counts(full_load_events).write.mode("overwrite").parquet(_version(paths, -1))
-    write_parquet_by_city(H.heatmap(full_load_events), paths.heatmap)
+    H.cell_counts(full_load_events).write.mode("overwrite").parquet(_full_load(paths))
+    _publish(full_load_events.sparkSession.read.schema(STATE_SCHEMA).parquet(_full_load(paths)), paths.heatmap)
 
 
 def _publish(counts: DataFrame, heatmap_path: str) -> None:
@@ -63,21 +61,16 @@ def _publish(counts: DataFrame, heatmap_path: str) -> None:
 
 
 def run_heatmap_stream(spark: SparkSession, manifest: DataFrame, paths: HeatmapStreamPaths,
-                       files_per_batch: int = 1, timeout_s: float | None = None) -> None:
+                       files_per_batch: int = FILES_PER_BATCH, timeout_s: float | None = None) -> None:
     """Fold every newly landed file into the heatmap, then stop."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        delta = H.cell_counts(M.manifest_events(manifest, batch))
-        previous = _read_state(spark, _version(paths, batch_id - 1))
-        merged = (
-            previous.unionByName(delta)
-            .groupBy("city", "_x", "_y")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        merged.write.mode("overwrite").parquet(_version(paths, batch_id))
-        current = _read_state(spark, _version(paths, batch_id))
-        touched = delta.select("city").distinct()
-        _publish(current.join(touched, "city", "left_semi"), paths.heatmap)
+        events = M.manifest_events(manifest, whole_files(batch, paths.landing))
+        counted = write_parquet_by_city(H.cell_counts(events, gh.DEFAULT_PRECISION, "file_name"), _files(paths), ("file_name",))
+        touched = counted.join(batch.select("file_name").distinct(), "file_name", "left_semi").select("city").distinct()
+        counts = spark.read.schema(STATE_SCHEMA).parquet(_full_load(paths)).unionByName(counted.drop("file_name"))
+        current = counts.join(touched, "city", "left_semi").groupBy("city", "_x", "_y")
+        _publish(current.agg(F.sum("weight").alias("weight")), paths.heatmap)
 
     query = (
         landed_lines(spark, paths.landing, files_per_batch)
@@ -86,10 +79,10 @@ def run_heatmap_stream(spark: SparkSession, manifest: DataFrame, paths: HeatmapS
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+    finish(query, timeout_s)
 
 
 def read_heatmap(spark: SparkSession, heatmap_path: str) -> DataFrame:
-    return spark.read.parquet(heatmap_path).select(*H.CELL_COLUMNS)
+    return spark.read.schema(
+        "city string, cell string, latitude double, longitude double, weight bigint"
+    ).parquet(heatmap_path).select(*H.CELL_COLUMNS)

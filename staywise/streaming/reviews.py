@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ..functions.casts import blank_to_null, lenient_int
 from ..operators import sentiment as ST
 from ..sinks.writers import write_parquet_by_city
+from .ingest import finish
 
 REVIEW_DUMP_SCHEMA = StructType([
     StructField(c, StringType())
@@ -91,9 +92,7 @@ def run_review_tone_stream(spark: SparkSession, lexicon: DataFrame, paths: Revie
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+    finish(query, timeout_s)
 
 
 def read_mean_tones(spark: SparkSession, path: str) -> DataFrame:

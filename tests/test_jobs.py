@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from staywise.operators import manifest as M
 from staywise.plans import jobs, rentals, safety
 from staywise.sources import csv_dumps, feeds
 
@@ -44,6 +45,27 @@ def test_full_load_then_manifest_update(spark, scratch):
                                                                      "weight")
     expected = safety.refreshed_heatmap(spark, src)
     assert_same_rows(heat.collect(), expected.collect(), expected.columns)
+    # A later full load keeps the manifest's events on the map.
+    jobs.safety_full_load(spark, src, scratch)
+    heat = spark.read.parquet(os.path.join(scratch, "heatmap"))
+    assert_same_rows(heat.select(*expected.columns).collect(), expected.collect(), expected.columns)
+
+
+def test_corrected_entries_and_similar_file_names(spark, scratch):
+    # Made-up publisher files; the second run moves one to another city.
+    lines = spark.createDataFrame(
+        [(name, k + 1, line) for name in ("a-b.csv", "a_b.csv") for k, line in enumerate(["i,d,t,x,y", "1,2024-01-11,a,1.0,2.0"])],
+        "file_name string, line_no int, line string",
+    )
+    for run, city in enumerate(("001", "002")):
+        source = os.path.join(scratch, f"source{run}")
+        entries = [(name, place, "1", "true", ",", "i", "d", "t", "x", "y", "2024-01-01", "2024-02-01", None)
+                   for name, place in (("a-b.csv", city), ("a_b.csv", "001"))]
+        spark.createDataFrame(entries, ", ".join(f"{c} string" for c in M.ENTRY_COLUMNS)).write.parquet(
+            os.path.join(source, "feed_manifest.parquet"))
+        lines.write.parquet(os.path.join(source, "feed_files.parquet"))
+        loaded = jobs.manifest_update(spark, source, os.path.join(scratch, "out"))
+        assert sorted((r.file_name, r.city) for r in loaded.collect()) == [("a-b.csv", city), ("a_b.csv", "001")]
 
 
 def test_manifest_with_missing_file_is_refused(spark, scratch):

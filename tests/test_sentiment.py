@@ -7,7 +7,7 @@ import pytest
 from staywise.operators import sentiment as ST
 
 # Made-up lexicon and comments for the test.
-LEXICON = [("good", 2.0), ("dirty", -2.0)]
+LEXICON = [("good", 2.0), ("dirty", -2.0), (":)", 2.0)]
 CASES = [
     ("good place", 0.4588),
     ("very good place", 0.5095),
@@ -18,6 +18,8 @@ CASES = [
     (" ", 0.0),
     ("GOOD", 0.4588),
     ("good?? place", None),
+    ("it don\u2019t look good", -0.3570),
+    ("arrived :)", 0.4588),
 ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from staywise.operators import events as E
@@ -85,6 +86,29 @@ def test_ingest_restart_replay_and_no_new_files(spark, scratch):
     assert heat.agg(F.sum("weight")).first()[0] == len(everything)
 
 
+def test_files_that_land_in_parts_are_loaded_whole(spark, scratch):
+    paths, manifest, names = _paths(scratch), _manifest(spark), ["f1.csv", "f2.csv"]
+    lines = _lines(spark, names)
+    # The header comes with the second part.
+    SI.land_lines(lines.where("line_no > 1").repartition(3), paths.landing)
+    SI.run_ingest(spark, manifest, paths, files_per_batch=1)
+    SI.land_lines(lines.where("line_no = 1"), paths.landing)
+    SI.run_ingest(spark, manifest, paths, files_per_batch=1)
+    expected = M.manifest_events(manifest, lines).collect()
+    assert len(expected) == 3
+    assert_same_rows(SI.read_ingested(spark, paths.events).collect(), expected, M.MANIFEST_EVENT_COLUMNS)
+
+
+def test_unreadable_events_publish_no_heatmap(spark, scratch):
+    paths = _paths(scratch)
+    os.makedirs(os.path.join(paths.events, "city=ca", "file_name=f1.csv"))
+    with open(os.path.join(paths.events, "city=ca", "file_name=f1.csv", "part-0.parquet"), "w") as file:
+        file.write("made up for the test: no Parquet file")
+    with pytest.raises(Exception, match="parquet|Parquet"):
+        SI.rebuild_heatmap(spark, paths.events, paths.heatmap)
+    assert not os.path.exists(os.path.join(paths.heatmap, "_SUCCESS"))
+
+
 def test_streaming_heatmap_equals_batch(spark, scratch):
     manifest = _manifest(spark)
     full = spark.createDataFrame(

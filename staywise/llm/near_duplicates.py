@@ -231,10 +231,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lowest = rarest.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("_last")).where("a < _last")
     groups = connected_components(rarest.join(lowest, "shingle").select("a", F.col("doc_id").alias("b")).distinct())
 
-    grouped = distinct.select(F.col("doc_id").alias("id"), "n_shingles", "shared").join(
-        groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "id"
-    )
-    links = deal_groups(grouped, BLOCK_SETS).groupBy("task").applyInPandas(_link_groups, "a long, b long")
+    groups = groups.select(F.col("node").alias("id"), F.col("component").alias("group"))
+    grouped = distinct.select(F.col("doc_id").alias("id"), "n_shingles", "shared").join(groups, "id")
+    links = deal_groups(grouped, groups, BLOCK_SETS).groupBy("task").applyInPandas(_link_groups, "a long, b long")
     components = connected_components(copies.unionByName(links))
     ids = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return ids.join(components, ids["doc_id"] == components["node"], "left").select(

@@ -144,6 +144,13 @@ def shard_spans(passages: list[bytes], copies: list[int], size: int) -> Iterator
 
 
 def _anchors(size: int):
+    """Runs of each text; ``again`` marks anchors that a batch already holds twice.
+
+    Of these only one a batch has to meet the same anchor of other batches, at
+    ``spread`` 0. The others are spread out, so that no task gets all runs of a
+    very common anchor.
+    """
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
         for batch in batches:
@@ -155,7 +162,14 @@ def _anchors(size: int):
             if rows:
                 kinds = (pa.int64(), pa.int32(), pa.int32())
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*runs, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(rows)), *columns], ["key", "anchor", "first", "end"])
+                _, leads, which, counts = np.unique(columns[0].to_numpy(), return_index=True, return_inverse=True, return_counts=True)
+                again = counts[which] > 1
+                spread = np.where(again, np.arange(1, len(again) + 1, dtype=np.int32), np.int32(0))
+                spread[leads] = 0
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key").take(pa.array(rows)), *columns, pa.array(again), pa.array(spread)],
+                    ["key", "anchor", "first", "end", "again", "spread"],
+                )
 
     return anchors
 
@@ -190,8 +204,8 @@ def _search(size: int):
 def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Where texts repeat: ``key`` (MD5 of a text) and ``spans``, the words to remove as ``start`` and ``stop``."""
     texts = docs.where("text is not null").select(F.unhex(F.md5("text")).alias("key"), "text")
-    runs = texts.mapInArrow(_anchors(size), "key binary, anchor long, first int, end int")
-    again = runs.withColumn("_n", F.count("*").over(Window.partitionBy("anchor"))).where("_n > 1")
+    runs = texts.mapInArrow(_anchors(size), "key binary, anchor long, first int, end int, again boolean, spread int")
+    again = runs.withColumn("_n", F.count("*").over(Window.partitionBy("anchor", "spread"))).where("again or _n > 1")
     wanted = again.groupBy("key").agg(F.collect_set(F.struct("anchor", "first", "end")).alias("runs"))
     passages = write_shared(
         texts.join(wanted, "key")
@@ -200,7 +214,7 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     )
     shards = passages.groupBy(F.col("anchor").alias("group"), "id").agg(F.first("passage").alias("passage"), F.count("*").alias("copies"))
     spans = (
-        deal_groups(shards, BLOCK_PASSAGES)
+        deal_groups(shards, passages.select(F.col("anchor").alias("group"), "id").distinct(), BLOCK_PASSAGES)
         .groupBy("task")
         .applyInPandas(_search(size), "id long, anchor long, start long, stop long")
     )

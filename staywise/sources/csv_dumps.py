@@ -18,11 +18,13 @@ Every column is read as text; typing is the cleaning jobs' business.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..operators.manifest import ENTRY_COLUMNS
 from .feeds import FeedSpec, check_layout
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -78,10 +80,24 @@ def read_rental_dumps(spark: SparkSession, pattern: str, city_pattern: str | Non
     return out
 
 
-def read_fixed_feed(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
-    """One fixed-layout feed export, bound by name and checked against its layout."""
+def read_fixed_feed(spark: SparkSession, path: str, spec: FeedSpec, names: Mapping[str, str] | None = None) -> DataFrame:
+    """One fixed-layout feed export, bound by name and checked against its layout.
+
+    ``names`` maps header names of the export to those of the layout, for exports
+    that call their columns otherwise; names it leaves out stay.
+    """
     df = spark.read.options(**CSV_OPTIONS).csv(path)
-    return check_layout(df, spec)
+    return check_layout(df.withColumnsRenamed(dict(names or {})), spec)
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Entries of a JSON manifest ``{"file": [{"file_name": ..., ...}, ...]}``, one row each, all texts.
+
+    Fields an entry leaves out are NULL; ``date_format`` may be left out for ISO dates.
+    """
+    entry = ", ".join(f"{name}: string" for name in ENTRY_COLUMNS)
+    read = spark.read.schema(f"file array<struct<{entry}>>").option("multiLine", "true").option("mode", "FAILFAST")
+    return read.json(path).select(F.inline("file"))
 
 
 def read_publisher_lines(spark: SparkSession, pattern: str, root: str) -> DataFrame:

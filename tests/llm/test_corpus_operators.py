@@ -154,6 +154,16 @@ def test_repeated_passages_equal_brute_force(spark, odd_docs):
     assert repeated_passages.remove_repeated(empty(spark)).count() == 0
 
 
+def test_a_passage_common_to_most_texts_is_found_in_every_one(spark):
+    shared = " ".join(sentence(70, 40))
+    texts = [f"{shared} own{k}" if k % 7 else " ".join(sentence(500 + k, 50)) for k in range(60)]
+    texts.append(f"late {shared}")
+    for parts in (1, 61):
+        cut = repeated_passages.remove_repeated(documents(spark, texts).repartition(parts, "doc_id")).collect()
+        assert {r.doc_id for r in cut if r.cut.n_removed == 40} == {k for k in range(60) if k % 7} | {60}
+        assert {r.cut.n_removed for r in cut} == {0, 40}
+
+
 def test_benchmark_passages_are_found_with_changed_words(spark, odd_docs):
     item, short = sentence(50, 40), sentence(51, 9)
     changed = [f"other{k}" if k % 9 == 4 else word for k, word in enumerate(item)]

@@ -25,21 +25,27 @@ _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
 
-#: 1: the word counts, 0: it may differ.
-MASKS = ("111011011101", "110111010111", "101101111011")
-SPAN = len(MASKS[0])
+#: 1: the word counts, 0: it may differ. Wherever they stand, differences in up to every fourth word of a
+#: passage of 8 or more words leave a place where one of these masks matches.
+MASKS = ("1111", "11101", "1010011")
 
-#: A passage is found when so many words match (all of a shorter item), at most every fourth one differing.
+#: An item is found when this share of its words stands in place,
+LEAST_PERCENT = 75
+
+#: and a part of a longer one when so many words match, at most every fourth one differing.
 LEAST_MATCHES = 13
 
-#: Items with fewer words are not looked for: such runs also occur by chance.
+#: Items with fewer words are found word for word only.
 LEAST_WORDS = 8
 
+#: Items with fewer words stand in unrelated texts too, so they don't make a document unclean.
+LEAST_TELLING_WORDS = 5
+
 #: Words of benchmark text whose seeds are sent to the tasks at once; their tables take about 100 bytes a word.
 BLOCK_WORDS = 1_000_000
 
-#: Seeds are first looked up in a table of 2**22 places, by their highest bits.
-_PLACE_BITS = np.uint64(64 - 22)
+#: Words of items compared at once in a document.
+COMPARED_WORDS = 1_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,47 +80,75 @@ class BenchmarkBlock:
 
     def __init__(self, items: list[tuple[int, str]]):
         numbers = WordNumbers()
-        self.ids: list[int] = []
-        self.items: list[np.ndarray] = []
-        masks: dict[str, list[int]] = {mask: [] for mask in MASKS}
-        for item_id, text in items:
-            words = numbers.of(text_words(text.encode()))
-            if len(words) < LEAST_WORDS:
-                continue
-            for mask in MASKS if len(words) >= SPAN else ("1" * len(words),):
-                masks.setdefault(mask, []).append(len(self.items))
-            self.ids.append(item_id)
-            self.items.append(words)
-        found = [
-            (seed, item, place)
-            for mask, members in masks.items()
-            for item in members
-            for place, seed in enumerate(seeds(self.items[item], mask).tolist())
-        ]
-        found.sort()
-        self.masks = [mask for mask, members in masks.items() if members]
-        self.seeds = np.array([seed for seed, _, _ in found], np.uint64)
-        self.where = np.array([(item, place) for _, item, place in found], np.int64).reshape(-1, 2)
-        self.places = np.zeros(1 << 22, bool)
-        self.places[self.seeds >> _PLACE_BITS] = True
+        known = [(item_id, words) for item_id, text in items if len(words := numbers.of(text_words(text.encode())))]
+        self.ids = [item_id for item_id, _ in known]
+        self.words = np.concatenate([np.empty(0, np.uint64), *(words for _, words in known)])
+        self.sizes = np.array([len(words) for _, words in known], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        long = self.sizes >= LEAST_WORDS
+        self.least = np.where(long, np.minimum(LEAST_MATCHES, -(-LEAST_PERCENT * self.sizes // 100)), self.sizes)
+
+        item_of = np.repeat(np.arange(len(known)), self.sizes)
+        left = (self.begins + self.sizes)[item_of] - np.arange(len(self.words))
+        members = {mask: long for mask in MASKS}
+        for size in np.unique(self.sizes[~long]).tolist():
+            members["1" * size] = members.get("1" * size, False) | (self.sizes == size)
+        places = {mask: np.flatnonzero(some[item_of] & (left >= len(mask))) for mask, some in members.items()}
+        self.masks = [mask for mask, at in places.items() if len(at)]
+        found = np.concatenate([np.empty(0, np.uint64), *(seeds(self.words, mask)[places[mask]] for mask in self.masks)])
+        order = np.argsort(found)
+        at = np.concatenate([np.empty(0, np.int64), *(places[mask] for mask in self.masks)])[order]
+        self.seeds, self.item, self.place = found[order], item_of[at], at - self.begins[item_of[at]]
+        # Seeds are first looked up by their highest bits, in a table that stays mostly empty.
+        bits = min(24, max(16, (8 * len(found)).bit_length()))
+        self.shift = np.uint64(64 - bits)
+        self.places = np.zeros(1 << bits, bool)
+        self.places[self.seeds >> self.shift] = True
 
     def overlaps(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(item, first word, end, matches, item's words) of each passage in a document."""
-        laid: set[tuple[int, int]] = set()
+        laid = [np.empty(0, np.int64)]
         for mask in self.masks:
             hashed = seeds(words, mask)
-            starts = np.flatnonzero(self.places[hashed >> _PLACE_BITS])
+            starts = np.flatnonzero(self.places[hashed >> self.shift])
             low = np.searchsorted(self.seeds, hashed[starts], "left")
-            high = np.searchsorted(self.seeds, hashed[starts], "right")
-            for at in np.flatnonzero(high > low):
-                for item, place in self.where[low[at] : high[at]].tolist():
-                    laid.add((item, int(starts[at]) - place))
-        for item, shift in sorted(laid):
-            passage = self.items[item]
-            first, end = max(0, shift), min(len(words), shift + len(passage))
-            start, stop, matches = best_stretch(words[first:end] == passage[first - shift : end - shift])
-            if matches >= min(LEAST_MATCHES, len(passage)):
-                yield self.ids[item], first + start, first + stop, matches, len(passage)
+            counts = np.searchsorted(self.seeds, hashed[starts], "right") - low
+            hits = _ranges(low, counts)
+            # An item and where it would begin, in one number; it may begin before the document.
+            laid.append(np.unique((self.item[hits] << 32) + np.repeat(starts, counts) - self.place[hits] + (1 << 31)))
+        laid = np.unique(np.concatenate(laid))
+        items, begins = laid >> 32, (laid & 0xFFFFFFFF) - (1 << 31)
+        ends = np.cumsum(self.sizes[items])
+        cuts = np.searchsorted(ends, np.arange(COMPARED_WORDS, ends[-1], COMPARED_WORDS)) if len(laid) else []
+        for some, at in zip(np.split(items, cuts), np.split(begins, cuts), strict=True):
+            enough = self._matches(words, some, at) >= self.least[some]
+            for item, begin in zip(some[enough].tolist(), at[enough].tolist(), strict=True):
+                size = int(self.sizes[item])
+                passage = self.words[self.begins[item] :][:size]
+                first, end = max(0, begin), min(len(words), begin + size)
+                same = words[first:end] == passage[first - begin : end - begin]
+                if 100 * same.sum() >= LEAST_PERCENT * size:
+                    there = np.flatnonzero(same)
+                    start, stop, matches = int(there[0]), int(there[-1]) + 1, len(there)
+                else:
+                    start, stop, matches = best_stretch(same)
+                    if matches < LEAST_MATCHES:
+                        continue
+                yield self.ids[item], first + start, first + stop, matches, size
+
+    def _matches(self, words: np.ndarray, items: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """How many words of each item stand in place when it begins at this word of a document."""
+        if not len(items):
+            return np.empty(0, np.int64)
+        skipped = np.maximum(0, -begins)
+        counts = np.minimum(self.sizes[items], len(words) - begins) - skipped
+        same = words[_ranges(begins + skipped, counts)] == self.words[_ranges(self.begins[items] + skipped, counts)]
+        return np.add.reduceat(same, np.cumsum(counts) - counts, dtype=np.int64)
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count, in one array."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
 def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[int, str]]]:
@@ -137,6 +171,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOC
     Takes ``doc_id`` and ``text`` of the documents, ``item_id`` and ``text`` of the
     benchmark. Returns ``doc_id``, ``item_id``, ``first_word`` and ``end_word``
     (counted in words of letters and digits), ``n_matches`` and ``item_words``.
+    Items of fewer than ``LEAST_WORDS`` words are found word for word, down to a single word.
     Null and empty texts match nothing; equal benchmark texts count as one item,
     the smallest id; repeated documents give repeated rows.
     """
@@ -170,7 +205,9 @@ def _search(shared):
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, with the columns they came with.
 
-    Documents without ``doc_id`` can't be told apart, so they stay unless another such one has a passage.
+    Items of fewer than ``LEAST_TELLING_WORDS`` words don't count. Documents without ``doc_id``
+    can't be told apart, so they stay unless another such one has a passage.
     """
-    hit = find_passages(docs, benchmark).select(F.col("doc_id").alias("_hit")).distinct()
+    telling = find_passages(docs, benchmark).where(F.col("item_words") >= LEAST_TELLING_WORDS)
+    hit = telling.select(F.col("doc_id").alias("_hit")).distinct()
     return docs.join(hit, docs["doc_id"].eqNullSafe(hit["_hit"]), "left_anti")

@@ -178,6 +178,17 @@ def test_benchmark_passages_are_found_with_changed_words(spark, odd_docs):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_with_every_fourth_word_changed(spark):
+    items = [sentence(60 + n, n) for n in (2, 5, 8, 12, 16, 20, 40)]
+    changed = [[f"other{k}" if k % 4 == 3 and len(item) >= 8 else word for k, word in enumerate(item)] for item in items]
+    around = sentence(59, 30)
+    docs = documents(spark, [" ".join([*around, *words, *around]) for words in [*changed, items[1][:4], items[2][:5]]])
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.n_matches) for r in decontamination.find_passages(docs, benchmark).collect()}
+    assert found == {(0, 0, 2), (1, 1, 5), (2, 2, 6), (3, 3, 9), (4, 4, 12), (5, 5, 15), (6, 6, 30)}
+    assert sorted(r.doc_id for r in decontamination.clean_documents(docs, benchmark).collect()) == [0, 7, 8]
+
+
 def test_fixed_url_rules_and_mined_ones(spark):
     urls = [None, "", "no url", "HTTPS://Www.Example.COM/en/1?x", "http://a.example.com/en/", "http://example.com", "ftp://b.net/es/1", "http://c.org/es/7"]
     urls += [f"http://s{k}.net/fr/{k}" for k in range(20)] + [None]

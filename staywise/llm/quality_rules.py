@@ -31,6 +31,10 @@ STEPS = {"symbol_share": 0.03, "stutter_share": 0.03, "dup_line_share": 0.1, "wo
 #: A document fails beyond this many steps; a step is the distance from the median to the quartile.
 STEPS_ALLOWED = 6
 
+#: Junk can make up one quartile of a group, but not both while most texts are sound. So a step counts up to
+#: this many times the step on the other side; sound texts are rarely more lopsided.
+MOST_LOPSIDED = 2
+
 #: Groups with fewer documents than this use the sketch of their language, languages that of all documents.
 LEAST_DOCS = 100
 
@@ -80,6 +84,21 @@ def _shares(m: Column) -> dict[str, Column]:
     }
 
 
+def _reach(sketch: Column, name: str) -> tuple[tuple[Column, Column], tuple[Column, Column]]:
+    """Lowest and highest value by a sketch's own steps, and by steps that junk in one quartile can't widen."""
+    known = F.kll_sketch_get_n_double(sketch) > 0
+    low, mid, high = (F.when(known, F.kll_sketch_get_quantile_double(sketch, F.lit(rank))) for rank in (0.25, 0.5, 0.75))
+    down, up = mid - low, high - mid
+
+    def reach(down: Column, up: Column) -> tuple[Column, Column]:
+        below, above = (STEPS_ALLOWED * F.greatest(step, F.lit(STEPS[name])) for step in (down, up))
+        return mid - below, mid + above
+
+    # Few symbols or repetitions are no fault, so only words can be too short.
+    firm_down = F.least(down, MOST_LOPSIDED * up) if name == "word_length" else down
+    return reach(down, up), reach(firm_down, F.least(up, MOST_LOPSIDED * down))
+
+
 def group_limits(measured: DataFrame) -> DataFrame:
     """Lowest and highest usual value of each judged measure, by language and source.
 
@@ -96,17 +115,13 @@ def group_limits(measured: DataFrame) -> DataFrame:
     joined = own.join(lang, F.col("own.lang").eqNullSafe(F.col("lang_.lang"))).join(F.broadcast(every))
 
     def limits(name: str) -> Column:
-        sketch = (
-            F.when(F.col("own.n") >= LEAST_DOCS, F.col(f"own.{name}"))
-            .when(F.col("lang_.n") >= LEAST_DOCS, F.col(f"lang_.{name}"))
-            .otherwise(F.col(f"every.{name}"))
-        )
-        known = F.kll_sketch_get_n_double(sketch) > 0
-        low, mid, high = (
-            F.when(known, F.kll_sketch_get_quantile_double(sketch, F.lit(rank))) for rank in (0.25, 0.5, 0.75)
-        )
-        down, up = (STEPS_ALLOWED * F.greatest(step, F.lit(STEPS[name])) for step in (mid - low, high - mid))
-        return F.struct((mid - down).alias("low"), (mid + up).alias("high")).alias(f"{name}_limits")
+        merged = F.when(F.col("lang_.n") >= LEAST_DOCS, F.col(f"lang_.{name}")).otherwise(F.col(f"every.{name}"))
+        wide, firm = _reach(F.when(F.col("own.n") >= LEAST_DOCS, F.col(f"own.{name}")).otherwise(merged), name)
+        _, usual = _reach(merged, name)
+        # Beyond the firm limits a text may still be usual for its language.
+        low = F.least(firm[0], F.greatest(wide[0], usual[0]))
+        high = F.greatest(firm[1], F.least(wide[1], usual[1]))
+        return F.struct(low.alias("low"), high.alias("high")).alias(f"{name}_limits")
 
     return joined.select("own.lang", "own.source", *(limits(name) for name in STEPS))
 

@@ -99,6 +99,13 @@ def test_quality_rules_follow_the_group(spark, odd_docs):
     assert quality_rules.judge(empty(spark)).count() == 0
 
 
+def test_junk_of_a_large_part_of_a_group_does_not_widen_its_limits(spark):
+    plain = [" ".join(sentence(k, 60)) for k in range(90)]
+    noisy = [" ".join(word + "###" for word in sentence(500 + k, 60)) for k in range(60)]  # junk made up for the test
+    verdicts = {r.doc_id: r.quality.kept for r in quality_rules.judge(documents(spark, [*plain, *noisy])).collect()}
+    assert verdicts == {k: k < 90 for k in range(150)}
+
+
 def brute_components(texts):
     sets, label = [], list(range(len(texts)))
     for text in texts:

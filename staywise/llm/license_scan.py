@@ -2,10 +2,10 @@
 
 Two ways add labels. Short phrases name a licence wherever their words stand in a
 row. Notices that quote or vary a licence's own wording are found by position:
-the rarest licence words of a document are looked up in an index of template
-words; places that agree on where the template would begin are compared with it;
-and the template's key phrases must stand there too. How rare a word is comes
-from counts over all documents.
+the words of a document are looked up in an index of each template's rarest
+words, so many that no good match lacks them all; where the template would begin,
+it is compared; and its key phrases must stand there too. How rare a word is
+comes from counts over all documents.
 """
 
 from __future__ import annotations
@@ -51,9 +51,6 @@ TEMPLATES = {
     "cc-by-sa": ("licensed under cc by sa 4 0", ("cc by sa",)),
 }
 
-#: Rarest licence words of a document that are looked up, each at all its places.
-LOOKUPS = 16
-
 #: Share of a template's words, weighted by rarity, that must stand in their places.
 MIN_SCORE = 0.6
 
@@ -83,11 +80,17 @@ class LicenseIndex:
             (label, text_words(text.encode()), [text_words(key.encode()) for key in keys])
             for label, (text, keys) in templates.items()
         ]
+        terms = {word for _, words, _ in self.templates for word in words}
+        self.rarity = {word: math.log((n_docs + 1) / (docs_with.get(word.decode(), 0) + 1)) + 0.1 for word in terms}
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for k, (_, words, _) in enumerate(self.templates):
-            for place, word in enumerate(words):
-                self.postings[word].append((k, place))
-        self.rarity = {word: math.log((n_docs + 1) / (docs_with.get(word.decode(), 0) + 1)) + 0.1 for word in self.postings}
+            # A match may lack words of this weight; of any that weigh more together, one is there.
+            spare = (1 - MIN_SCORE) * sum(self.rarity[word] for word in words) + 1e-9
+            for place in sorted(range(len(words)), key=lambda place: -self.rarity[words[place]]):
+                if spare < 0:
+                    break
+                self.postings[words[place]].append((k, place))
+                spare -= self.rarity[words[place]]
 
     def scan(self, text: bytes) -> tuple:
         words = text_words(text)
@@ -98,9 +101,8 @@ class LicenseIndex:
                 labels.add(label)
                 places += found
         base, score = ",".join(sorted(labels)), 0.0
-        rarest = sorted(present & self.postings.keys(), key=lambda word: (-self.rarity[word], word))[:LOOKUPS]
-        if len(rarest) > 1:
-            for label, found in self._by_position(words, rarest):
+        if not present.isdisjoint(self.postings):
+            for label, found in self._by_position(words):
                 labels.add(label)
                 score = max(score, found)
         if places:
@@ -108,16 +110,15 @@ class LicenseIndex:
         first, last = (min(places), max(places)) if places else (None, None)
         return len(words), len(places), first, last, base, ",".join(sorted(labels)), score
 
-    def _by_position(self, words: list[bytes], rarest: list[bytes]) -> Iterator[tuple[str, float]]:
+    def _by_position(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
         """Label and score of each template that stands somewhere in the document."""
-        wanted, votes = set(rarest), defaultdict(set)
-        for at, word in enumerate(words):
-            if word in wanted:
-                for template, place in self.postings[word]:
-                    votes[template, at - place].add(word)
-        for (k, begin), agreeing in votes.items():
-            if len(agreeing) < 2:
-                continue
+        begins = {
+            (template, at - place)
+            for at, word in enumerate(words)
+            if word in self.postings
+            for template, place in self.postings[word]
+        }
+        for k, begin in begins:
             label, template, keys = self.templates[k]
             there = words[max(0, begin) : begin + len(template)]
             weights = [self.rarity[word] for word in template]

@@ -224,6 +224,12 @@ def test_license_labels(spark, odd_docs):
     assert license_scan.scan_licenses(empty(spark)).count() == 0
 
 
+def test_every_notice_of_a_text_with_several_is_found(spark):
+    notices = [license_scan.TEMPLATES[label][0] for label in ("mit", "bsd", "gpl", "apache", "cc-by-nc", "cc-by-sa")]
+    row = license_scan.scan_licenses(documents(spark, [". ".join(notices), *(" ".join(sentence(k, 9)) for k in range(30))])).where("doc_id = 0").first()
+    assert row.labels == "apache,bsd,cc-by,cc-by-nc,cc-by-sa,gpl,mit"
+
+
 def test_classifiers_on_held_out_texts(spark, odd_docs):
     from tests.conftest import sample_dir
 

@@ -82,14 +82,18 @@ def _lexicon(spark: SparkSession, source: str) -> DataFrame:
     return T.read_table(spark, source, T.SENTIMENT_LEXICON)
 
 
+def _terms(spark: SparkSession, source: str) -> ST.ToneTerms:
+    return ST.tone_terms(T.read_table(spark, source, T.TONE_RULES))
+
+
 def review_sentiment(spark: SparkSession, source: str) -> DataFrame:
     """Tone in [-1, 1] of every cleaned review."""
-    return ST.review_tones(rentals.cleaned_reviews(spark, source), _lexicon(spark, source))
+    return ST.review_tones(rentals.cleaned_reviews(spark, source), _lexicon(spark, source), _terms(spark, source))
 
 
 def listing_mean_tone(spark: SparkSession, source: str) -> DataFrame:
     """Mean review tone per listing."""
-    return ST.mean_tones(rentals.cleaned_reviews(spark, source), _lexicon(spark, source))
+    return ST.mean_tones(rentals.cleaned_reviews(spark, source), _lexicon(spark, source), _terms(spark, source))
 
 
 def tone_adjusted_score(spark: SparkSession, source: str) -> DataFrame:

@@ -20,6 +20,7 @@ SERVICE_REQUESTS = "service_requests"
 FEED_FILES = "feed_files"
 FEED_MANIFEST = "feed_manifest"
 SENTIMENT_LEXICON = "sentiment_lexicon"
+TONE_RULES = "tone_rules"
 
 
 def table_path(folder: str, name: str) -> str:

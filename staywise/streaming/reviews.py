@@ -62,11 +62,12 @@ def landed_reviews(spark: SparkSession, landing: str, files_per_batch: int = 1)
 
 
 def run_review_tone_stream(spark: SparkSession, lexicon: DataFrame, paths: ReviewStreamPaths,
-                           files_per_batch: int = 1, timeout_s: float | None = None) -> None:
+                           files_per_batch: int = 1, timeout_s: float | None = None,
+                           terms: ST.ToneTerms = ST.DEFAULT_TERMS) -> None:
     """Score every newly landed dump and update mean tones, then stop."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        tones = ST.word_valences(batch, lexicon)
+        tones = ST.word_valences(batch, lexicon, terms=terms)
         delta = tones.groupBy("city", "listing_id").agg(
             F.sum("tone").alias("tone_sum"), F.count(F.lit(1)).alias("reviews")
         )

@@ -47,3 +47,14 @@ def test_mean_tone_per_listing(spark, lexicon):
     got = {r.listing_id: (r.mean_tone, r.reviews) for r in ST.mean_tones(reviews, lexicon).collect()}
     assert got[1][1] == 2 and got[1][0] == pytest.approx((0.4588 - 0.3570) / 2, abs=1e-4)
     assert got[2][0] == pytest.approx(-0.4588, abs=1e-4)
+
+
+def test_terms_of_a_rule_table_have_their_own_amounts(spark, lexicon):
+    rules = spark.createDataFrame(
+        [("quite", "degree", 0.5), ("a bit", "degree", -0.4), ("not", "negation", -0.5)], "term string, role string, amount double"
+    )
+    # Made-up comments, with the sum of word valences each should have.
+    cases = [("quite good", 2.5), ("a bit dirty", -1.6), ("bit dirty", -2.0), ("not good", -1.0), ("very good", 2.293), ("never good", -1.48)]
+    reviews = spark.createDataFrame([("c", i, "d", text) for i, (text, _) in enumerate(cases)], "city string, listing_id bigint, date string, comments string")
+    got = {r.comments: r.tone for r in ST.review_tones(reviews, lexicon, ST.tone_terms(rules)).collect()}
+    assert got == {text: pytest.approx(s / (s * s + 15) ** 0.5, abs=1e-4) for text, s in cases}

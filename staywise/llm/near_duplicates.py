@@ -225,7 +225,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     open_sets = sets.where("shared is not null")
     first = open_sets.groupBy("digest").agg(F.min("doc_id").alias("a"))
     copies = open_sets.select("doc_id", "digest").join(first, "digest").select("a", F.col("doc_id").alias("b"))
-    distinct = open_sets.join(first.select(F.col("a").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Rows with the same id may have different texts, and each has links of its own.
+    one_each = first.select(F.col("a").alias("doc_id"), "digest")
+    distinct = open_sets.join(one_each, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
 
     rarest = distinct.where("n_rarest > 0").select("doc_id", F.explode(_rarest("shared", "n_rarest")).alias("shingle"))
     lowest = rarest.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("_last")).where("a < _last")

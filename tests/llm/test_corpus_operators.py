@@ -133,6 +133,14 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert near_duplicates.near_duplicates(empty(spark)).count() == 0
 
 
+def test_each_text_of_a_repeated_id_keeps_its_links(spark):
+    one, other = sentence(70, 80), sentence(71, 80)
+    texts = [(1, one), (1, other), (2, [*one, "end"]), (3, [*other, "end"]), (4, sentence(72, 80))]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in texts], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
 def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
     words = sentence(9, 80)

@@ -16,6 +16,7 @@ from . import (
     quality_classifier,
     quality_rules,
     repeated_passages,
+    resampling,
     token_counts,
     url_filters,
 )
@@ -35,15 +36,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and give both results as digests."""
-    tokenizer = bpe.Tokenizer(spark)
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", tokenizer.decode(F.col("ids")).alias("decoded")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digests = bpe.Tokenizer(spark).round_trip(F.col("text"))
+    return read_table(spark, folder, "documents").select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def tokens_by_context_limit(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,3 +102,9 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeated_passages.remove_repeated(read_table(spark, folder, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace("cut.text", r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def importance_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the rank of those drawn for it."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return resampling.rank_documents(docs, target).select("doc_id", "n_features", "weight", "score", "rank")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .blocks import write_shared
 from .bpe import Tokenizer
 
 #: Lengths are summed in stretches of this many, then over the stretches.
@@ -21,11 +22,12 @@ def length_histogram(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     """Number of documents of each encoded length: ``n_tokens``, ``n_docs``.
 
     Null and empty texts have length 0. Repeated rows count as often as they
-    occur. Counts are summed in each task before the shuffle.
+    occur. Counts are summed in each task before the shuffle, and the histogram is
+    written once, so that no later step encodes the documents again.
     """
     tokenizer = Tokenizer(docs.sparkSession, tokenizer_file)
     lengths = docs.select(tokenizer.count(F.col("text")).alias("n_tokens"))
-    return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    return write_shared(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:

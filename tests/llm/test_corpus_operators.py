@@ -5,9 +5,11 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,10 +60,23 @@ def test_encoding_equals_the_tokenizer_library(spark):
     letters = [chr(c) for c in range(0x250)] + list("aeit  \n\t'.,") * 9 + ["\U0001f600", "日", " ", "　"]
     texts = ["", "a" * 5000, "x<|endoftext|>  y", "it's  two\n\n lines "]
     texts += ["".join(draw.choices(letters, k=draw.randint(1, 40))) for _ in range(3000)]
-    for text in texts:
-        ids = automaton.encode(text).tolist()
-        assert ids == known.encode(text, add_special_tokens=False).ids, text
-        assert automaton.decode(ids) == text
+    expected = [known.encode(text, add_special_tokens=False).ids for text in texts]
+    encoded = automaton.encode_texts(pa.array([*texts, None]))
+    assert encoded.to_pylist() == [*expected, []] == [automaton.encode(text) for text in [*texts, None]]
+    assert automaton.decode_all(encoded).to_pylist() == [*texts, ""]
+    cut_letters = pa.array([[known.token_to_id("Ã"), 10**6, -1], None], pa.list_(pa.int32()))
+    assert automaton.decode_all(cut_letters).to_pylist() == ["\ufffd", ""]
+
+
+def test_round_trip_digests(spark, odd_docs):
+    from tokenizers import Tokenizer
+
+    known = Tokenizer.from_file(bpe.default_tokenizer_file())
+    digests = bpe.Tokenizer(spark).round_trip(F.col("text"))
+    sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for row in odd_docs.select("text", digests.alias("d")).collect():
+        ids = known.encode(row.text or "", add_special_tokens=False).ids
+        assert row.d == (len(ids), sha256(",".join(map(str, ids))), sha256(row.text or ""))
 
 
 def test_encoded_documents_keep_rows_and_columns(spark, odd_docs):
@@ -73,7 +88,7 @@ def test_encoded_documents_keep_rows_and_columns(spark, odd_docs):
 
 def test_token_totals_equal_direct_sums(spark, odd_docs):
     automaton = bpe.TokenAutomaton.from_file(bpe.default_tokenizer_file())
-    lengths = [automaton.count(row.text) for row in odd_docs.select("text").collect()]
+    lengths = [len(automaton.encode(row.text)) for row in odd_docs.select("text").collect()]
     rows = token_counts.context_limits(token_counts.length_histogram(odd_docs)).collect()
     assert {row.context_limit for row in rows} == set(lengths)
     for row in rows:

@@ -63,6 +63,14 @@ def _bytes_by_letter() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+def letter_bytes(token: str) -> bytes:
+    """The bytes that a vocabulary entry stands for."""
+    return bytes(map(_BYTES.__getitem__, token))
+
+
+_BYTES = _bytes_by_letter()
+
+
 class TokenAutomaton:
     """Deterministic automaton that accepts exactly the BPE encodings of a merge list."""
 

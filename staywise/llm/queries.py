@@ -13,6 +13,7 @@ from . import (
     language_id,
     license_scan,
     near_duplicates,
+    packing,
     quality_classifier,
     quality_rules,
     repeated_passages,
@@ -108,3 +109,10 @@ def importance_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document resembles the benchmark, and the rank of those drawn for it."""
     docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     return resampling.rank_documents(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"))
+    digests = pieces.select("doc_id", "piece", "start", "length", packing.ids_crc32(F.col("ids")).alias("ids_crc32"))
+    return packing.pack(digests)

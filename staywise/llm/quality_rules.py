@@ -3,8 +3,8 @@
 Fixed limits fit one kind of text and misjudge others. Here every document is
 measured, the measures of each (language, source) are summed up in mergeable
 quantile sketches, and a document fails when a measure lies far outside what is
-usual for its group. Small groups borrow the merged sketch of their language, or
-of all documents.
+usual for its group. Small groups borrow from the merged sketches of their language
+and of all documents.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from .blocks import write_shared
 from .words import WordNumbers, covered, windows
 
 REPEAT_WINDOW = 8
@@ -35,8 +36,9 @@ STEPS_ALLOWED = 6
 #: this many times the step on the other side; sound texts are rarely more lopsided.
 MOST_LOPSIDED = 2
 
-#: Groups with fewer documents than this use the sketch of their language, languages that of all documents.
-LEAST_DOCS = 100
+#: A group's limits are its own and its language's, mixed in proportion to its documents and this number; likewise a
+#: language's and those of all documents. So a small group borrows most, and no size changes the limits at once.
+BORROWED_DOCS = 20
 
 
 def text_measures(text: bytes, numbers: WordNumbers) -> tuple[int, ...]:
@@ -105,8 +107,9 @@ def group_limits(measured: DataFrame) -> DataFrame:
     ``measured`` has ``lang``, ``source`` and the judged measures. The result has
     one row per pair that occurs, nulls included.
     """
-    sketches = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(name).alias(name) for name in STEPS)
+    # Written, so that merging them by language and overall doesn't measure the texts again.
+    sketches = write_shared(
+        measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(name).alias(name) for name in STEPS))
     )
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in STEPS)]
     by_lang = sketches.groupBy("lang").agg(*merged)
@@ -114,14 +117,17 @@ def group_limits(measured: DataFrame) -> DataFrame:
     own, lang, every = sketches.alias("own"), by_lang.alias("lang_"), overall.alias("every")
     joined = own.join(lang, F.col("own.lang").eqNullSafe(F.col("lang_.lang"))).join(F.broadcast(every))
 
+    def mixed(n: Column, own: Column, usual: Column) -> Column:
+        return F.coalesce((n * own + BORROWED_DOCS * usual) / (n + BORROWED_DOCS), own, usual)
+
     def limits(name: str) -> Column:
-        merged = F.when(F.col("lang_.n") >= LEAST_DOCS, F.col(f"lang_.{name}")).otherwise(F.col(f"every.{name}"))
-        wide, firm = _reach(F.when(F.col("own.n") >= LEAST_DOCS, F.col(f"own.{name}")).otherwise(merged), name)
-        _, usual = _reach(merged, name)
-        # Beyond the firm limits a text may still be usual for its language.
-        low = F.least(firm[0], F.greatest(wide[0], usual[0]))
-        high = F.greatest(firm[1], F.least(wide[1], usual[1]))
-        return F.struct(low.alias("low"), high.alias("high")).alias(f"{name}_limits")
+        (_, every_firm), (_, lang_firm), (wide, firm) = (_reach(F.col(f"{part}.{name}"), name) for part in ("every", "lang_", "own"))
+        bounds = []
+        for side, (inner, outer) in enumerate(((F.least, F.greatest), (F.greatest, F.least))):
+            usual = mixed(F.col("lang_.n"), lang_firm[side], every_firm[side])
+            # Beyond the firm limits a text may still be usual for its language.
+            bounds.append(mixed(F.col("own.n"), inner(firm[side], outer(wide[side], usual)), usual))
+        return F.struct(bounds[0].alias("low"), bounds[1].alias("high")).alias(f"{name}_limits")
 
     return joined.select("own.lang", "own.source", *(limits(name) for name in STEPS))
 
@@ -139,7 +145,7 @@ def judge(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30) ->
     The texts are measured twice, once for the sketches: cheaper than storing or
     shuffling them. Only sketches and limits, one row per group, are joined.
     """
-    m = measures(F.col("text"))
+    m = measures.asNondeterministic()(F.col("text"))  # so that Spark measures once, however often the result is used
     usual = docs.select("lang", "source", m.alias("m")).select(
         "lang", "source", *(share.alias(name) for name, share in _shares(F.col("m")).items())
     )

@@ -19,15 +19,22 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 class WordNumbers(dict):
-    """64-bit number of each word, the same in every process. Emptied when full; that costs time only."""
+    """64-bit number of each word, the same in every process. Emptied when full; that costs time only.
 
-    def __init__(self, entries: int = 500_000):
+    Holds ``entries`` words of up to ``LONGEST_KEPT`` bytes, so it never takes more than some 20 MB.
+    """
+
+    LONGEST_KEPT = 40
+
+    def __init__(self, entries: int = 120_000):
         self.entries = entries
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.entries:
-            self.clear()
-        number = self[word] = xxhash.xxh3_64_intdigest(word)
+        number = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= self.LONGEST_KEPT:
+            if len(self) >= self.entries:
+                self.clear()
+            self[word] = number
         return number
 
     def of(self, words: Iterable[bytes]) -> np.ndarray:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -282,3 +283,45 @@ def test_pipeline_stages_take_odd_and_empty_documents(spark, odd_docs):
             assert stage(spark, docs, folder).columns == docs.columns
             assert stage(spark, docs, folder).count() <= docs.count()
     assert corpus_pipeline.run(spark, folder).where("n_tokens > 0").count() > 100
+
+
+@pytest.mark.parametrize("n_deviating", [0, 30])
+def test_a_deep_path_that_many_urls_share_is_mined_in_time(spark, n_deviating):
+    parts = [f"p{k}" for k in range(30)]
+    urls = []
+    for k in range(120):
+        own = [f"q{k}" if k < n_deviating and j == k else part for j, part in enumerate(parts)]
+        host = "a.com" if k % 3 else "www.b.net"
+        urls.append(f"https://{host}/{'es/' if k % 3 == 0 else ''}{'/'.join(own)}/{'spam' if k % 3 == 0 else 'news'}")
+    urls += ["https://c.org/x/spam", "https://c.org/x/news", None, "http://h/" + "long/" * 20_000]
+    pages = spark.createDataFrame([(k, url, "own", "own") for k, url in enumerate(urls)], "page_id long, url string, verdict string, tokens string")
+    found = {row["page_id"]: row["verdict"] for row in url_filters.judge_urls(pages).collect()}
+    assert len(found) == len(urls) and (found[120], found[121]) == ("block", "allow")
+
+
+def test_mined_rules_equal_plain_counting(spark):
+    draw = random.Random(4)
+    decided = [(sorted(draw.sample("abcde", draw.randint(1, 4))), draw.choice(["allow", "block", "block"])) for _ in range(60)]
+    rules = {}
+    for size in range(1, 6):
+        for tokens in combinations("abcde", size):
+            verdicts = [verdict for own, verdict in decided if set(tokens) <= set(own)]
+            for verdict in set(verdicts):
+                n = verdicts.count(verdict)
+                if n >= 0.05 * 60 and n >= 0.7 * len(verdicts):
+                    rules[tokens, verdict] = n / len(verdicts)
+    beaten = {(t, v) for t, v in rules for p, w in rules if v == w and set(p) < set(t) and rules[p, w] >= rules[t, v]}
+    found = url_filters.mine_rules(spark.createDataFrame(decided, "tokens array<string>, verdict string"), 0.05, 0.7).collect()
+    assert {(tuple(r["tokens"]), r["verdict"]): round(r["confidence"], 9) for r in found} == {
+        key: round(c, 9) for key, c in rules.items() if key not in beaten
+    }
+
+
+def test_limits_hardly_change_with_one_more_document(spark):
+    def limits(n):
+        rows = [("en", "big", 0.001 * (k % 50)) for k in range(500)] + [("en", "own", 0.2 + 0.001 * (k % 7)) for k in range(n)]
+        table = spark.createDataFrame(rows, "lang string, source string, symbol_share double")
+        known = table.select("*", *(F.col("symbol_share").alias(name) for name in quality_rules.STEPS if name != "symbol_share"))
+        return quality_rules.group_limits(known).where("source = 'own'").first()["symbol_share_limits"]["high"]
+
+    assert abs(limits(100) - limits(99)) < 0.01

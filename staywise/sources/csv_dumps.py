@@ -8,9 +8,10 @@ Two kinds of exports reach the jobs as CSV:
   and Spark's CSV reader takes the names from one file and binds the others
   by position. Files are therefore grouped by header line, each group is read
   with its own header, and the groups are combined by column name.
-* **Fixed feeds**: one export per feed with a known layout. Columns are bound
-  by name and the file's width is checked against the layout, so a feed given
-  the wrong layout fails instead of silently yielding nothing.
+* **Fixed feeds**: one export per feed with a known layout. Publishers change
+  header texts, so columns are bound by position unless the header has the
+  layout's own names. The width must be the layout's, so a feed given the wrong
+  layout fails instead of silently yielding nothing.
 
 Every column is read as text; typing is the cleaning jobs' business.
 """
@@ -20,7 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -30,6 +31,11 @@ from .feeds import FeedSpec, check_layout
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
+def decoded_path() -> Column:
+    """Path of the file a row comes from, as it is on disk: Spark gives it with ``%20`` for a blank and the like."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def _list_files(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob, listed through the cluster's file system."""
     jvm = spark.sparkContext._jvm
@@ -71,7 +77,7 @@ def read_rental_dumps(spark: SparkSession, pattern: str, city_pattern: str | Non
     parts = []
     for members in groups.values():
         df = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).csv(members)
-        parts.append(df.withColumn("source_file", F.col("_metadata.file_path")))
+        parts.append(df.withColumn("source_file", decoded_path()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -81,13 +87,15 @@ def read_rental_dumps(spark: SparkSession, pattern: str, city_pattern: str | Non
 
 
 def read_fixed_feed(spark: SparkSession, path: str, spec: FeedSpec, names: Mapping[str, str] | None = None) -> DataFrame:
-    """One fixed-layout feed export, bound by name and checked against its layout.
+    """One fixed-layout feed export with the layout's column names; another number of columns is an error.
 
-    ``names`` maps header names of the export to those of the layout, for exports
-    that call their columns otherwise; names it leaves out stay.
+    Columns whose header has the layout's names are bound by these, in any order, otherwise
+    by position. ``names`` maps header names of the export to those of the layout.
     """
-    df = spark.read.options(**CSV_OPTIONS).csv(path)
-    return check_layout(df.withColumnsRenamed(dict(names or {})), spec)
+    df = spark.read.options(**CSV_OPTIONS).csv(path).withColumnsRenamed(dict(names or {}))
+    if len(df.columns) == len(spec.columns) and set(df.columns) != set(spec.columns):
+        df = df.toDF(*spec.columns)
+    return check_layout(df, spec)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -111,7 +119,7 @@ def read_publisher_lines(spark: SparkSession, pattern: str, root: str) -> DataFr
     """
     raw = spark.read.text(pattern).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_path"),
+        decoded_path().alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.monotonically_increasing_id().alias("_seq"),

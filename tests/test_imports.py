@@ -23,13 +23,13 @@ def test_rental_dumps_to_scored_listings(spark, scratch):
     dumps, raw = os.path.join(scratch, "dumps"), os.path.join(scratch, "raw")
     header = ["id", "name", "host_name", "neighbourhood", "latitude", "longitude", "room_type", "price", "minimum_nights", "number_of_reviews"]
     row = ["1", 'two\nlines, "quoted"', "h", "n", "1.5", "2.5", "r", "80", "2", "10"]
-    write_csv(f"{dumps}/001/listings_01.csv", header, row)
-    write_csv(f"{dumps}/001/listings_02.csv", header[::-1], [*row[:-1], "20"][::-1])
-    write_csv(f"{dumps}/001/detaillistings_01.csv", ["id", "listing_url", "review_scores_rating"], ["1", "u", "90"])
-    write_csv(f"{dumps}/001/reviews_01.csv", ["listing_id", "id", "date", "comments"], ["1", "5", "2020-01-01", "good"])
+    write_csv(f"{dumps}/new york #1 50%25+/listings_01.csv", header, row)
+    write_csv(f"{dumps}/new york #1 50%25+/listings_02.csv", header[::-1], [*row[:-1], "20"][::-1])
+    write_csv(f"{dumps}/new york #1 50%25+/detaillistings_01.csv", ["id", "listing_url", "review_scores_rating"], ["1", "u", "90"])
+    write_csv(f"{dumps}/new york #1 50%25+/reviews_01.csv", ["listing_id", "id", "date", "comments"], ["1", "5", "2020-01-01", "good"])
     imports.import_rentals(spark, dumps, raw)
     scored = jobs.score_rentals(spark, raw, os.path.join(scratch, "out")).collect()
-    assert [(r.city, r.id, r.name, r.number_of_reviews) for r in scored] == [("001", 1, 'two\nlines, "quoted"', 20)]
+    assert [(r.city, r.id, r.name, r.number_of_reviews) for r in scored] == [("new york #1 50%25+", 1, 'two\nlines, "quoted"', 20)]
 
 
 def test_feeds_and_json_manifest_to_heatmap(spark, scratch):
@@ -41,12 +41,13 @@ def test_feeds_and_json_manifest_to_heatmap(spark, scratch):
     for spec, date in ((feeds.CURRENT_INCIDENTS, "2019/01/02"), (feeds.HISTORICAL_INCIDENTS, "01/02/2015"), (feeds.COMPLAINTS, "")):
         path = os.path.join(scratch, "exports", f"{spec.name}.csv")
         write_csv(path, [name.upper() + " *" for name in spec.columns], [{**values, "incident_date": date}.get(name, "") for name in spec.columns])
+        other = feeds.COMPLAINTS if spec is not feeds.COMPLAINTS else feeds.CURRENT_INCIDENTS
         with pytest.raises(feeds.LayoutError):
-            csv_dumps.read_fixed_feed(spark, path, spec)
-        imports.import_feed(spark, path, spec, raw, {name.upper() + " *": name for name in spec.columns})
-    write_csv(os.path.join(scratch, "feeds", "x", "a.csv"), ["i", "d", "t", "y", "x"], ["1", "2020-01-05", "a;b", "40.0", "-70.0"], delimiter=";")
+            csv_dumps.read_fixed_feed(spark, path, other)
+        imports.import_feed(spark, path, spec, raw)
+    write_csv(os.path.join(scratch, "feeds", "x y", "a b#1%20+.csv"), ["i", "d", "t", "y", "x"], ["1", "2020-01-05", "a;b", "40.0", "-70.0"], delimiter=";")
     entry = {
-        "file_name": "x/a.csv", "city_name": "x", "info_type": 1, "header": True, "delimiter": ";", "id_column_name": "i",
+        "file_name": "x y/a b#1%20+.csv", "city_name": "x", "info_type": 1, "header": True, "delimiter": ";", "id_column_name": "i",
         "occur_date_column_name": "d", "description_column_name": "t", "latitude_column_name": "y", "longitude_column_name": "x",
         "from_date": "2020-01-01", "to_date": "2020-01-31",
     }
@@ -56,7 +57,7 @@ def test_feeds_and_json_manifest_to_heatmap(spark, scratch):
     imports.import_publisher_files(spark, os.path.join(scratch, "feeds"), "*/*.csv", manifest, raw)
     jobs.safety_full_load(spark, raw, out)
     loaded = jobs.manifest_update(spark, raw, out).collect()
-    assert [(r.file_name, r.id, r.description, r.type) for r in loaded] == [("x/a.csv", "1", "a;b", 1)]
+    assert [(r.file_name, r.id, r.description, r.type) for r in loaded] == [("x y/a b#1%20+.csv", "1", "a;b", 1)]
     assert sorted((r.city, r.weight) for r in spark.read.parquet(os.path.join(out, "heatmap")).collect()) == [("sf", 3), ("x", 1)]
 
 
@@ -79,6 +80,12 @@ class RecordedWriter:
         self.calls.append((url, table, mode, properties))
 
 
+def test_a_fixed_feed_with_known_names_may_be_reordered(spark, scratch):
+    spec, path = feeds.HISTORICAL_INCIDENTS, os.path.join(scratch, "feed.csv")
+    write_csv(path, spec.columns[::-1], spec.columns[::-1])
+    assert csv_dumps.read_fixed_feed(spark, path, spec).select(*spec.columns).first() == tuple(spec.columns)
+
+
 def test_publishing_replaces_rows_and_keeps_the_table():
     replaced, appended = RecordedWriter(), RecordedWriter()
     writers.publish_jdbc(replaced, "jdbc:x", "t", {"user": "u"})

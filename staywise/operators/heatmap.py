@@ -83,8 +83,8 @@ def heatmap(events: DataFrame, precision: int = gh.DEFAULT_PRECISION) -> DataFra
     return _spell_cells(cell_counts(events, precision), precision)
 
 
-def heatmap_of_parts(parts, precision: int = gh.DEFAULT_PRECISION) -> DataFrame:
-    """Heatmap over several event tables, pre-aggregated per table.
+def counts_of_parts(parts, precision: int = gh.DEFAULT_PRECISION) -> DataFrame:
+    """Event counts per (city, _x, _y) over several event tables, pre-aggregated per table.
 
     Each source is reduced to cell counts on its own (smaller generated code
     per stage, fewer rows in the shuffle), then the counts are summed.
@@ -93,8 +93,12 @@ def heatmap_of_parts(parts, precision: int = gh.DEFAULT_PRECISION) -> DataFrame:
     for part in parts:
         c = cell_counts(part.select("city", "latitude", "longitude"), precision)
         counts = c if counts is None else counts.unionByName(c)
-    total = counts.groupBy("city", "_x", "_y").agg(F.sum("weight").alias("weight"))
-    return _spell_cells(total, precision)
+    return counts.groupBy("city", "_x", "_y").agg(F.sum("weight").alias("weight"))
+
+
+def heatmap_of_parts(parts, precision: int = gh.DEFAULT_PRECISION) -> DataFrame:
+    """Heatmap over several event tables."""
+    return _spell_cells(counts_of_parts(parts, precision), precision)
 
 
 def heatmap_levels(events: DataFrame, precisions=(5, 6, 7)) -> DataFrame:

@@ -8,7 +8,7 @@ prune and push down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.casts import blank_to_null, lenient_double, lenient_int
@@ -26,9 +26,10 @@ SINGLE_ROW_ORDER = [
 ]
 
 
-def type_snapshots(raw: DataFrame) -> DataFrame:
-    """Typed snapshot rows with a usable id and review count."""
+def type_snapshots(raw: DataFrame, *extra: Column) -> DataFrame:
+    """Typed snapshot rows with a usable id and review count, and any ``extra`` columns."""
     typed = raw.select(
+        *extra,
         F.col("city"),
         lenient_int("id", "bigint").alias("id"),
         blank_to_null("name").alias("name"),
@@ -52,8 +53,13 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     shuffle, so a listing with a huge history moves little data, and the final
     distinct runs where the rows already are.
     """
+    return keep_latest(type_snapshots(raw))
+
+
+def keep_latest(typed: DataFrame) -> DataFrame:
+    """Distinct typed rows at their listing's highest review count."""
     newest = Window.partitionBy("city", "id").orderBy(F.desc("number_of_reviews"))
-    ranked = type_snapshots(raw).withColumn("_rank", F.rank().over(newest))
+    ranked = typed.withColumn("_rank", F.rank().over(newest))
     return ranked.where(F.col("_rank") == 1).select(*LISTING_COLUMNS).distinct()
 
 
@@ -75,8 +81,9 @@ def latest_single(listings: DataFrame) -> DataFrame:
     ).select(*LISTING_COLUMNS)
 
 
-def type_details(raw: DataFrame) -> DataFrame:
+def type_details(raw: DataFrame, *extra: Column) -> DataFrame:
     return raw.select(
+        *extra,
         F.col("city"),
         lenient_int("id", "bigint").alias("id"),
         blank_to_null("listing_url").alias("listing_url"),

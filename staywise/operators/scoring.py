@@ -9,7 +9,7 @@ neighbourhood; adaptive execution broadcasts it when its measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scores import popularity, rating_score, score_tier
@@ -112,3 +112,55 @@ def orphan_reviews(reviews: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy("city", "listing_id")
         .agg(F.count(F.lit(1)).alias("reviews"))
     )
+
+
+def safety_scores(counts: DataFrame) -> DataFrame:
+    """Rows with a ``safety_score``: ten times the share of the city's other rows that have as many ``events`` or more.
+
+    NULL where a city has one row or no events at all. Ranks come from how many rows
+    have each number of events, so no task sorts the rows of a city.
+    """
+    whole = Window.partitionBy("city")
+    numbers = counts.groupBy("city", "events").agg(F.count("*").alias("_rows")).select(
+        "city",
+        "events",
+        F.sum("_rows").over(whole.orderBy(F.desc("events"))).alias("_worse"),
+        F.sum("_rows").over(whole).alias("_all"),
+        F.max("events").over(whole).alias("_most"),
+    )
+    known = (F.col("_all") > 1) & (F.col("_most") > 0)
+    score = F.when(known, F.lit(10.0) * (F.col("_worse") - 1) / F.greatest(F.col("_all") - 1, F.lit(1)))
+    return counts.join(numbers, ["city", "events"]).withColumn("safety_score", score).drop("_worse", "_all", "_most")
+
+
+def month_of_dump(source_file: str = "source_file") -> Column:
+    """The month a dump's file name ends with, such as 2017-03; NULL for other names."""
+    return F.nullif(F.regexp_extract(source_file, r"([0-9]{4}-[0-9]{2})\.csv\z", 1), F.lit(""))
+
+
+def score_history(snapshots: DataFrame, details: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Score of each listing in every month that scored it, and the change since the month before.
+
+    ``snapshots`` are typed and have a ``month``, ``details`` are valid ratings with the ``month`` of their
+    dump, ``reviews`` are cleaned. A month sees its own snapshots and what was known of
+    ratings and reviews by then. A rating counts from the first month that has it, so
+    running sums over a listing's months give all of them in one pass.
+    """
+    key, listing = ["city", "id", "month"], ["city", "id"]
+    newest = Window.partitionBy(*key).orderBy(F.desc("number_of_reviews"))
+    latest = snapshots.withColumn("_rank", F.rank().over(newest)).where("_rank = 1 and neighbourhood is not null")
+    busiest = latest.groupBy("city", "month", "neighbourhood").agg(F.max("number_of_reviews").alias("max_number"))
+    popular = latest.join(busiest, ["city", "month", "neighbourhood"]).groupBy(*key).agg(
+        F.max(popularity("number_of_reviews", "max_number")).alias("popularity")
+    )
+    first_seen = details.where("id is not null").groupBy(*listing, "listing_url", "review_scores_rating").agg(F.min("month").alias("month"))
+    rated = first_seen.groupBy(*key).agg(F.sum("review_scores_rating").alias("sum"), F.count("*").alias("n"))
+    by_then = Window.partitionBy(*listing).orderBy("month")
+    months = popular.withColumn("scored", F.lit(True)).unionByName(rated, allowMissingColumns=True).groupBy(*key).agg(
+        F.max("popularity").alias("popularity"), F.max("scored").alias("scored"), F.sum("sum").alias("sum"), F.sum("n").alias("n")
+    )
+    known = months.select(*key, "popularity", "scored", F.sum("sum").over(by_then).alias("_sum"), F.sum("n").over(by_then).alias("_n"))
+    reviewed = reviews.groupBy("city", F.col("listing_id").alias("id")).agg(F.min(F.substring("date", 1, 7)).alias("_reviewed"))
+    scored = known.where("scored and _n > 0").join(reviewed, listing).where("_reviewed <= month")
+    scored = scored.select(*key, (rating_score("_sum", "_n") + F.col("popularity")).alias("final_score"))
+    return scored.withColumn("change", F.col("final_score") - F.lag("final_score").over(by_then))

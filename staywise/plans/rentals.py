@@ -131,3 +131,12 @@ def review_volume_by_month(spark: SparkSession, source: str) -> DataFrame:
     return reviews.groupBy("city", F.substring("date", 1, 7).alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"), F.count_distinct("listing_id").alias("listings")
     )
+
+
+def listing_score_history(spark: SparkSession, source: str) -> DataFrame:
+    """Score of each listing in every monthly dump, as it stood then, and its change."""
+    month = S.month_of_dump().alias("month")
+    snapshots = L.type_snapshots(T.read_table(spark, source, T.LISTING_SNAPSHOTS), month).where("month is not null")
+    details = L.type_details(T.read_table(spark, source, T.LISTING_DETAILS), month)
+    valid = details.where("month is not null and review_scores_rating > 0 and review_scores_rating < 100")
+    return S.score_history(snapshots, valid, cleaned_reviews(spark, source))

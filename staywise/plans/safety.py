@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import events as E
 from ..operators import heatmap as H
 from ..operators import manifest as M
+from ..operators import zones as Z
 from ..sources import feeds as FD
 from ..sources import tables as T
 
@@ -111,3 +112,8 @@ def manifest_validation(spark: SparkSession, source: str) -> DataFrame:
 
 def manifest_load_audit(spark: SparkSession, source: str) -> DataFrame:
     return M.load_audit(T.read_table(spark, source, T.FEED_MANIFEST), T.read_table(spark, source, T.FEED_FILES))
+
+
+def hot_zones(spark: SparkSession, source: str) -> DataFrame:
+    """Areas of adjoining hot cells over all events, to outline on the map."""
+    return Z.hot_zones(H.counts_of_parts([full_load_events(spark, source), manifest_events(spark, source)]))

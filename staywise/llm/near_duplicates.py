@@ -30,10 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from staywise.operators.components import connected_components
 from staywise.sinks.lineage import cut_lineage
 
 from .blocks import deal_groups
-from .components import connected_components
 from .words import LOWER, WordNumbers, windows
 
 SHINGLE_WORDS = 5

@@ -9,6 +9,7 @@ from ..functions.casts import blank_to_null
 from ..operators import quality as Q
 from ..operators import scoring as S
 from ..operators import sentiment as ST
+from ..operators import tone as TN
 from ..sources import feeds as FD
 from ..sources import tables as T
 from . import rentals, safety
@@ -137,3 +138,9 @@ def events_export(spark: SparkSession, source: str) -> DataFrame:
         F.col("latitude").cast("float").alias("latitude"),
         F.col("longitude").cast("float").alias("longitude"),
     )
+
+
+def review_sentiment_scored(spark: SparkSession, source: str) -> DataFrame:
+    """Every cleaned review with the tone that the fixed rules give it, in one pass over the reviews."""
+    rules = TN.ToneRules.from_tables(_lexicon(spark, source), T.read_table(spark, source, T.TONE_RULES))
+    return rentals.cleaned_reviews(spark, source).withColumn("tone", TN.tone(F.col("comments"), rules, spark))

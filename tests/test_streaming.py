@@ -42,7 +42,7 @@ def _lines(spark, names):
 
 def _land(spark, landing, names, start):
     for k, n in enumerate(names):
-        folder = os.path.join(landing, n.replace(".", "_"))
+        folder = os.path.join(landing, f"landed_file={n}")
         _lines(spark, [n]).coalesce(1).write.parquet(folder)
         for f in os.listdir(folder):
             os.utime(os.path.join(folder, f), (start + k, start + k))
@@ -99,6 +99,19 @@ def test_files_that_land_in_parts_are_loaded_whole(spark, scratch):
     assert_same_rows(SI.read_ingested(spark, paths.events).collect(), expected, M.MANIFEST_EVENT_COLUMNS)
 
 
+def test_a_new_file_costs_no_look_at_old_ones(spark, scratch):
+    paths, manifest = _paths(scratch), _manifest(spark)
+    SI.land_lines(_lines(spark, ["f1.csv"]), paths.landing)
+    SI.run_ingest(spark, manifest, paths)
+    old = os.path.join(paths.landing, "landed_file=f1.csv")
+    for name in os.listdir(old):
+        with open(os.path.join(old, name), "w") as file:
+            file.write("made up for the test: no Parquet file")
+    SI.land_lines(_lines(spark, ["f3.csv"]), paths.landing)
+    SI.run_ingest(spark, manifest, paths)
+    assert {r["file_name"] for r in SI.read_ingested(spark, paths.events).collect()} == {"f1.csv", "f3.csv"}
+
+
 def test_unreadable_events_publish_no_heatmap(spark, scratch):
     paths = _paths(scratch)
     os.makedirs(os.path.join(paths.events, "city=ca", "file_name=f1.csv"))

@@ -9,7 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.casts import blank_to_null
+from ..operators import listings as L
+from ..operators import scoring as S
 from ..sources import tables as T
 from ..sources.csv_dumps import read_fixed_feed, read_manifest, read_publisher_lines, read_rental_dumps
 from ..sources.feeds import FeedSpec
@@ -22,6 +26,38 @@ RENTAL_DUMPS = {
 }
 
 
+#: Folder of each kind of dump in a partitioned archive, and the columns that its records share.
+KINDS = ("listings", "details", "reviews")
+RECORD_COLUMNS = (
+    "id", "listing_id", "name", "host_name", "neighbourhood", "latitude", "longitude", "room_type", "price", "minimum_nights",
+    "number_of_reviews", "listing_url", "review_scores_rating", "date", "comments",
+)
+
+
+def rental_records(spark: SparkSession, archive: str) -> DataFrame:
+    """Every record of an archive of rental dumps as text, with its ``kind``, ``city`` and ``source_file``.
+
+    A dump is one CSV file or several in ``<archive>/<kind>/city=<city>/source_file=<name>/``; these two
+    names are written as Spark writes partitions. Columns may come in any order. Fields that are
+    empty, or that a kind of dump doesn't have, are NULL; other text stays as it is.
+    """
+    every = None
+    for kind in KINDS:
+        found = read_rental_dumps(spark, f"{archive.rstrip('/')}/{kind}/city=*/source_file=*/*.csv")
+        place = [F.regexp_extract("source_file", rf"/{name}=([^/]+)/", 1) for name in ("city", "source_file")]
+        city, source = (F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B"))) for part in place)
+        fields = [blank_to_null(name).alias(name) if name in found.columns else F.lit(None).cast("string").alias(name) for name in RECORD_COLUMNS]
+        rows = found.select(F.lit(kind).alias("kind"), city.alias("city"), source.alias("source_file"), *fields)
+        every = rows if every is None else every.unionByName(rows)
+    return every
+
+
+def score_records(records: DataFrame) -> DataFrame:
+    """Scored listings of imported records, by the rules that the raw tables are scored with."""
+    listings, details, reviews = (records.where(F.col("kind") == kind) for kind in KINDS)
+    return S.score_listings(L.clean_listings(listings), L.clean_listing_details(details), L.clean_reviews(reviews))
+
+
 def _replace(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("overwrite").parquet(T.table_path(folder, name))
 

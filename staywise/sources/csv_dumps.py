@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,9 @@ from pyspark.sql.window import Window
 from ..operators.manifest import ENTRY_COLUMNS
 from .feeds import FeedSpec, check_layout
 
+#: Header lines that are read at the same time.
+HEADERS_AT_ONCE = 32
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -72,8 +77,9 @@ def read_rental_dumps(spark: SparkSession, pattern: str, city_pattern: str | Non
     if not files:
         raise FileNotFoundError(pattern)
     groups: dict[str, list[str]] = {}
-    for f in files:
-        groups.setdefault(_first_line(spark, f), []).append(f)
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as readers:  # mostly waits for the file system
+        for f, header in zip(files, readers.map(partial(_first_line, spark), files), strict=True):
+            groups.setdefault(header, []).append(f)
     parts = []
     for members in groups.values():
         df = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).csv(members)

@@ -9,7 +9,8 @@ batches nor other cities are read.
 All merges are maxima and distinct rows, so the order of dumps doesn't matter and
 a dump delivered twice changes nothing. The state of a city is written anew for
 each batch that touches it, and a batch reads only what earlier ones wrote. So a
-batch that was cut off can run again.
+batch that was cut off can run again. Tables are rebalanced by city before they are
+written, or each task would write a small file for every city.
 """
 
 from __future__ import annotations
@@ -113,12 +114,13 @@ def run_score_stream(spark: SparkSession, paths: ScoreStreamPaths, files_per_bat
         for kind in DUMPS:
             new = batch.where(F.col("kind") == kind)
             path = _version(paths.state, kind, batch_id)
-            _merged(kind, _held(spark, paths.state, kind, earlier), new).write.mode("overwrite").partitionBy("city").parquet(path)
+            merged = _merged(kind, _held(spark, paths.state, kind, earlier), new)
+            merged.hint("rebalance", "city").write.mode("overwrite").partitionBy("city").parquet(path)
             state[kind] = _held(spark, paths.state, kind, dict.fromkeys(named, batch_id))
         scored = S.score_listings(*state.values())
         # A city whose listings all lost their scores keeps one row without an id, so that its earlier scores go.
         unscored = batch.select("city").distinct().join(scored.select("city").distinct(), "city", "left_anti")
-        write_parquet_by_city(scored.unionByName(unscored, allowMissingColumns=True), paths.scores)
+        write_parquet_by_city(scored.unionByName(unscored, allowMissingColumns=True).hint("rebalance", "city"), paths.scores)
         spark.createDataFrame([(city, batch_id) for city in named], log_schema).coalesce(1).write.mode("append").parquet(log)
         batch.unpersist()
 

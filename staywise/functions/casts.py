@@ -86,6 +86,17 @@ def float32_double(c: str) -> Column:
     return F.expr(f"CASE WHEN abs({v}) <= {FLOAT_MAX} THEN {v} END")
 
 
+def hour_of_day(c: Column | str, half_days: bool = False) -> Column:
+    """Hour of ``HH:mm`` or ``HH:mm:ss``, or of ``hh:mm:ss AM`` or ``PM`` with ``half_days``; NULL for any other text."""
+    text = F.trim(col_of(c))
+    if not half_days:
+        hour = F.regexp_extract(text, r"^([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z", 1)
+        return F.nullif(hour, F.lit("")).cast("int")
+    shape = r"^(0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M\z"
+    hour = F.nullif(F.regexp_extract(text, shape, 1), F.lit("")).cast("int") % 12
+    return hour + F.when(text.endswith("PM"), 12).otherwise(0)
+
+
 def shaped_date(c: str, fmt: str, prefix: int = 10, fmt_is_column: bool = False) -> Column:
     """Parse the first ``prefix`` characters of ``c`` with a date pattern.
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.casts import blank_to_null, float32_double, shaped_date
+from ..functions.casts import blank_to_null, float32_double, hour_of_day, shaped_date
 from ..functions.scores import event_class
 from ..sources.feeds import FeedSpec, check_layout
 
@@ -23,10 +23,16 @@ EVENT_COLUMNS = ["id", "occur_date", "description", "city", "type", "latitude",
 CLASSED_EVENT_COLUMNS = ["id", "occur_date", "description", "city", "type", "class", "latitude", "longitude"]
 
 
-def normalise_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Events of one fixed feed, duplicates removed over raw text."""
+def normalise_feed(raw: DataFrame, spec: FeedSpec, hours: bool = False) -> DataFrame:
+    """Events of one fixed feed, duplicates removed over raw text.
+
+    With ``hours``, events have the ``hour`` of their time text, the earliest valid one of their duplicates.
+    """
     check_layout(raw, spec)
+    time = F.col(spec.time_column) if spec.time_column else F.substring(spec.date_column, spec.date_prefix + 1, 100)
+    hour = [hour_of_day(time, spec.half_days).alias("hour")] if hours else []
     picked = raw.select(
+        *hour,
         blank_to_null(spec.id_column).alias("_id"),
         blank_to_null(spec.date_column).alias("_date"),
         blank_to_null(spec.description_column).alias("_description"),
@@ -36,7 +42,9 @@ def normalise_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     usable = picked.where(
         F.col("_latitude").isNotNull() & F.col("_longitude").isNotNull() & F.col("_date").like(spec.date_like)
     )
-    return usable.distinct().select(
+    texts = ["_id", "_date", "_description", "_latitude", "_longitude"]
+    single = usable.groupBy(*texts).agg(F.min("hour").alias("hour")) if hours else usable.distinct()
+    return single.select(
         F.col("_id").alias("id"),
         shaped_date("_date", spec.date_format, spec.date_prefix).alias("occur_date"),
         F.col("_description").alias("description"),
@@ -44,6 +52,7 @@ def normalise_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         F.lit(spec.event_type).cast("int").alias("type"),
         float32_double("_latitude").alias("latitude"),
         float32_double("_longitude").alias("longitude"),
+        *(["hour"] if hours else []),
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions import geohash as gh
+from ..functions.scores import event_class
 
 CELL_COLUMNS = ["city", "cell", "latitude", "longitude", "weight"]
 
@@ -145,6 +146,20 @@ def heatmap_by_type_month(events: DataFrame, precision: int = gh.DEFAULT_PRECISI
     return counts.select("city", gh.spell("_x", "_y", precision).alias("cell"), "type", "month", "weight")
 
 
+def heatmap_by_class_hour(events: DataFrame, precision: int = gh.DEFAULT_PRECISION) -> DataFrame:
+    """Weights split by event class and hour of day; events without a valid time form a group of their own."""
+    counts = cell_counts(events, precision, event_class("type").alias("class"), "hour")
+    return counts.select(
+        "city",
+        gh.spell("_x", "_y", precision).alias("cell"),
+        "class",
+        "hour",
+        gh.centre_latitude("_y", precision).alias("latitude"),
+        gh.centre_longitude("_x", precision).alias("longitude"),
+        "weight",
+    )
+
+
 def hottest_cells(cells: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` heaviest cells of every city, ties broken by cell text."""
     w = Window.partitionBy("city").orderBy(F.col("weight").desc(), F.col("cell").asc())

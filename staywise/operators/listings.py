@@ -26,9 +26,9 @@ SINGLE_ROW_ORDER = [
 ]
 
 
-def type_snapshots(raw: DataFrame, *extra: Column) -> DataFrame:
-    """Typed snapshot rows with a usable id and review count, and any ``extra`` columns."""
-    typed = raw.select(
+def typed_snapshots(raw: DataFrame, *extra: Column) -> DataFrame:
+    """Every snapshot row with typed columns, and any ``extra`` columns."""
+    return raw.select(
         *extra,
         F.col("city"),
         lenient_int("id", "bigint").alias("id"),
@@ -42,7 +42,11 @@ def type_snapshots(raw: DataFrame, *extra: Column) -> DataFrame:
         lenient_int("minimum_nights").alias("minimum_nights"),
         lenient_int("number_of_reviews").alias("number_of_reviews"),
     )
-    return typed.where(F.col("id").isNotNull() & F.col("number_of_reviews").isNotNull())
+
+
+def type_snapshots(raw: DataFrame, *extra: Column) -> DataFrame:
+    """Typed snapshot rows with a usable id and review count, and any ``extra`` columns."""
+    return typed_snapshots(raw, *extra).where(F.col("id").isNotNull() & F.col("number_of_reviews").isNotNull())
 
 
 def clean_listings(raw: DataFrame) -> DataFrame:
@@ -102,11 +106,20 @@ def clean_listing_details(raw: DataFrame, inclusive: bool = False) -> DataFrame:
     return type_details(raw).where(valid).select(*DETAIL_COLUMNS).distinct()
 
 
+def _commented(raw: DataFrame) -> DataFrame:
+    return raw.where(blank_to_null("id").isNotNull() & blank_to_null("comments").isNotNull())
+
+
+def guest_visits(raw: DataFrame) -> DataFrame:
+    """``city``, listing ``id`` and ``guest`` of every commented review that names both; repeats stay."""
+    visits = _commented(raw).select("city", lenient_int("listing_id", "bigint").alias("id"), blank_to_null("reviewer_id").alias("guest"))
+    return visits.where("id is not null and guest is not null")
+
+
 def clean_reviews(raw: DataFrame) -> DataFrame:
     """Distinct commented reviews; repeats carried by later dumps collapse."""
-    has_review = blank_to_null("id").isNotNull() & blank_to_null("comments").isNotNull()
     return (
-        raw.where(has_review)
+        _commented(raw)
         .select(
             F.col("city"),
             lenient_int("listing_id", "bigint").alias("listing_id"),

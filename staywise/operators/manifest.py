@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.casts import float32_double, shaped_date
+from ..functions.casts import float32_double, hour_of_day, shaped_date
 
 ENTRY_COLUMNS = [
     "file_name", "city_name", "info_type", "header", "delimiter", "id_column_name",
@@ -133,7 +133,7 @@ def typed_records(distinct: DataFrame) -> DataFrame:
     return typed.withColumn("_located", located).withColumn("_in_window", in_window)
 
 
-def _as_events(typed: DataFrame) -> DataFrame:
+def _as_events(typed: DataFrame, *extra: Column) -> DataFrame:
     return typed.select(
         "file_name",
         F.col("_id").alias("id"),
@@ -143,13 +143,15 @@ def _as_events(typed: DataFrame) -> DataFrame:
         F.col("info_type").try_cast("int").alias("type"),
         "latitude",
         "longitude",
+        *extra,
     )
 
 
-def manifest_events(manifest: DataFrame, files: DataFrame) -> DataFrame:
-    """Events of every manifest file that fall inside the entry's window."""
+def manifest_events(manifest: DataFrame, files: DataFrame, hours: bool = False) -> DataFrame:
+    """Events of every manifest file that fall inside the entry's window, with the ``hour`` after their date on request."""
     typed = typed_records(distinct_records(entry_records(manifest, files)))
-    return _as_events(typed.where(F.col("_located") & F.col("_in_window")))
+    hour = [hour_of_day(F.substring("_date", 11, 100)).alias("hour")] if hours else []
+    return _as_events(typed.where(F.col("_located") & F.col("_in_window")), *hour)
 
 
 def load_audit(manifest: DataFrame, files: DataFrame) -> DataFrame:

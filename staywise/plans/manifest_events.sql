@@ -1,53 +1,4 @@
 -- Events of the publisher files listed in the manifest, inside each entry's window.
--- Records are split on the entry's delimiter with quoted fields; the five named
--- columns come from the header line (or _cN positions); duplicates are removed
--- per file over the five raw texts before dates and coordinates are parsed.
-WITH m AS (
-    SELECT DISTINCT file_name, city_name, info_type, header, delimiter, id_column_name, occur_date_column_name,
-           description_column_name, latitude_column_name, longitude_column_name, from_date, to_date, date_format
-    FROM feed_manifest
-),
-lines AS (
-    SELECT m.*, f.line_no, lower(m.header) = 'true' AS has_header,
-           list_transform(
-               regexp_extract_all(m.delimiter || f.line,
-                   regexp_escape(m.delimiter) || '("(?:[^"]|"")*"|[^' || regexp_escape(m.delimiter) || ']*)', 1),
-               lambda x: nullif(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
-                                THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END, '')
-           ) AS fields
-    FROM feed_files f JOIN m ON f.file_name = m.file_name
-),
-heads AS (SELECT file_name, delimiter, fields AS header_fields FROM lines WHERE has_header AND line_no = 1),
-records AS (
-    SELECT l.*, h.header_fields FROM lines l LEFT JOIN heads h ON h.file_name = l.file_name AND h.delimiter = l.delimiter
-    WHERE NOT (l.has_header AND l.line_no = 1)
-),
-raw AS (
-    SELECT DISTINCT file_name, city_name, info_type, header, delimiter, id_column_name, occur_date_column_name,
-           description_column_name, latitude_column_name, longitude_column_name, from_date, to_date, date_format,
-           CASE WHEN has_header THEN fields[list_position(header_fields, id_column_name)] WHEN regexp_matches(id_column_name, '^_c[0-9]+$') THEN fields[CAST(substr(id_column_name, 3) AS INTEGER) + 1] END AS _id,
-           CASE WHEN has_header THEN fields[list_position(header_fields, occur_date_column_name)] WHEN regexp_matches(occur_date_column_name, '^_c[0-9]+$') THEN fields[CAST(substr(occur_date_column_name, 3) AS INTEGER) + 1] END AS _date,
-           CASE WHEN has_header THEN fields[list_position(header_fields, description_column_name)] WHEN regexp_matches(description_column_name, '^_c[0-9]+$') THEN fields[CAST(substr(description_column_name, 3) AS INTEGER) + 1] END AS _description,
-           CASE WHEN has_header THEN fields[list_position(header_fields, latitude_column_name)] WHEN regexp_matches(latitude_column_name, '^_c[0-9]+$') THEN fields[CAST(substr(latitude_column_name, 3) AS INTEGER) + 1] END AS _latitude,
-           CASE WHEN has_header THEN fields[list_position(header_fields, longitude_column_name)] WHEN regexp_matches(longitude_column_name, '^_c[0-9]+$') THEN fields[CAST(substr(longitude_column_name, 3) AS INTEGER) + 1] END AS _longitude
-    FROM records
-),
-typed AS (
-    SELECT *,
-           CASE WHEN regexp_matches(substr(_date, 1, 10),
-                    '^' || replace(replace(replace(coalesce(date_format, 'yyyy-MM-dd'), 'yyyy', '[0-9]{4}'),
-                                           'MM', '[0-9]{2}'), 'dd', '[0-9]{2}') || '$')
-                THEN TRY_CAST(substr(_date, strpos(coalesce(date_format, 'yyyy-MM-dd'), 'yyyy'), 4) || '-'
-                              || substr(_date, strpos(coalesce(date_format, 'yyyy-MM-dd'), 'MM'), 2) || '-'
-                              || substr(_date, strpos(coalesce(date_format, 'yyyy-MM-dd'), 'dd'), 2) AS DATE)
-           END AS occur_date,
-           CASE WHEN regexp_matches(trim(_latitude, ' '), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(TRY_CAST(TRY_CAST(trim(_latitude, ' ') AS DOUBLE) AS FLOAT) AS DOUBLE) END AS latitude,
-           CASE WHEN regexp_matches(trim(_longitude, ' '), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(TRY_CAST(TRY_CAST(trim(_longitude, ' ') AS DOUBLE) AS FLOAT) AS DOUBLE) END AS longitude,
-           CASE WHEN regexp_matches(from_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(from_date AS DATE) END AS lo,
-           CASE WHEN regexp_matches(to_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(to_date AS DATE) END AS hi
-    FROM raw
-)
 SELECT file_name, _id AS id, occur_date, _description AS description, city_name AS city,
        TRY_CAST(info_type AS INTEGER) AS type, latitude, longitude
-FROM typed
-WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND occur_date >= lo AND occur_date <= hi
+FROM @manifest_records@ r

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..operators import guests as G
 from ..operators import listings as L
+from ..operators import offers as O
 from ..operators import scoring as S
 from ..sources import tables as T
 
@@ -140,3 +142,14 @@ def listing_score_history(spark: SparkSession, source: str) -> DataFrame:
     details = L.type_details(T.read_table(spark, source, T.LISTING_DETAILS), month)
     valid = details.where("month is not null and review_scores_rating > 0 and review_scores_rating < 100")
     return S.score_history(snapshots, valid, cleaned_reviews(spark, source))
+
+
+def listing_changes(spark: SparkSession, source: str) -> DataFrame:
+    """How long each listing kept its name, host, place, price and terms, dump by dump, with removals and returns."""
+    raw = T.read_table(spark, source, T.LISTING_SNAPSHOTS)
+    return O.offer_changes(L.typed_snapshots(raw, S.month_of_dump().alias("month")))
+
+
+def also_reviewed(spark: SparkSession, source: str) -> DataFrame:
+    """The ten other listings of its city that share most guests with each listing, to suggest where else to stay."""
+    return G.also_reviewed(L.guest_visits(T.read_table(spark, source, T.LISTING_REVIEWS)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import events as E
 from ..operators import heatmap as H
 from ..operators import manifest as M
+from ..operators import trends as TR
 from ..operators import zones as Z
 from ..sources import feeds as FD
 from ..sources import tables as T
@@ -117,3 +118,18 @@ def manifest_load_audit(spark: SparkSession, source: str) -> DataFrame:
 def hot_zones(spark: SparkSession, source: str) -> DataFrame:
     """Areas of adjoining hot cells over all events, to outline on the map."""
     return Z.hot_zones(H.counts_of_parts([full_load_events(spark, source), manifest_events(spark, source)]))
+
+
+def heatmap_by_class_and_hour(spark: SparkSession, source: str) -> DataFrame:
+    """Heat cells per event class and hour of day over all events, for day and night layers of the map."""
+    timed = M.manifest_events(T.read_table(spark, source, T.FEED_MANIFEST), T.read_table(spark, source, T.FEED_FILES), hours=True)
+    timed = timed.select("city", "type", "hour", "latitude", "longitude")
+    for spec in FD.FIXED_FEEDS:
+        feed = E.normalise_feed(T.read_table(spark, source, spec.name), spec, hours=True)
+        timed = timed.unionByName(feed.select(*timed.columns))
+    return H.heatmap_by_class_hour(timed)
+
+
+def heat_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly events of each heat cell against its usual share of the city's, to show where it got worse or calmer."""
+    return TR.heat_trend(all_events(spark, source))

@@ -28,6 +28,8 @@ class FeedSpec:
     event_type: int
     city: str
     date_prefix: int = 10
+    time_column: str | None = None  # without one, the time follows the date in its text
+    half_days: bool = False  # times end in AM or PM
 
 
 # Layout of the current police incident export (26 columns, 2018 onwards).
@@ -56,21 +58,21 @@ CURRENT_INCIDENTS = FeedSpec(
     name="incident_reports", columns=CURRENT_INCIDENT_COLUMNS,
     id_column="incident_number", date_column="incident_date", description_column="incident_description",
     latitude_column="latitude", longitude_column="longitude",
-    date_like="20__/__/__", date_format="yyyy/MM/dd", event_type=1, city="sf",
+    date_like="20__/__/__", date_format="yyyy/MM/dd", event_type=1, city="sf", time_column="incident_time",
 )
 
 HISTORICAL_INCIDENTS = FeedSpec(
     name="incident_history", columns=HISTORICAL_INCIDENT_COLUMNS,
     id_column="incident_number", date_column="incident_date", description_column="incident_description",
     latitude_column="latitude", longitude_column="longitude",
-    date_like="__/__/20__", date_format="MM/dd/yyyy", event_type=1, city="sf",
+    date_like="__/__/20__", date_format="MM/dd/yyyy", event_type=1, city="sf", time_column="incident_time",
 )
 
 COMPLAINTS = FeedSpec(
     name="service_requests", columns=COMPLAINT_COLUMNS,
     id_column="caseid", date_column="opened", description_column="Request_type",
     latitude_column="latitude", longitude_column="longitude",
-    date_like="__/__/20__%", date_format="MM/dd/yyyy", event_type=2, city="sf",
+    date_like="__/__/20__%", date_format="MM/dd/yyyy", event_type=2, city="sf", half_days=True,
 )
 
 FIXED_FEEDS = (CURRENT_INCIDENTS, HISTORICAL_INCIDENTS, COMPLAINTS)

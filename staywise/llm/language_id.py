@@ -22,7 +22,9 @@ _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 el
 
 UNDETERMINED = "und"
 PER_LANGUAGE = 1000
-BITS = 15
+
+#: Least bits of a codeword, and bits for each doubling of the languages.
+BITS, BITS_PER_DOUBLING = 15, 6
 RIDGE = 0.3
 
 #: Steepness of the loss of a bit, and the score below which a text is ambiguous.
@@ -35,12 +37,16 @@ def letter_grams(text: bytes) -> np.ndarray:
     return roots / max(float(np.linalg.norm(roots)), 1e-9)
 
 
-def codewords(n_languages: int, bits: int = BITS) -> np.ndarray:
-    """Rows of -1 and 1 that are far apart: the best of many draws. Every bit splits the languages."""
+def codewords(n_languages: int) -> np.ndarray:
+    """Rows of -1 and 1 that are far apart: the best of many draws. Every bit splits the languages.
+
+    Codewords are longer the more languages there are, so that wrong bits can still be put right.
+    """
+    bits = max(BITS, BITS_PER_DOUBLING * (n_languages - 1).bit_length())
     draw, best, apart = np.random.default_rng(7), None, -1
     for _ in range(500):
         code = draw.choice([-1, 1], (n_languages, bits))
-        distances = (code[:, None] != code[None]).sum(-1) + bits * np.eye(n_languages, dtype=int)
+        distances = (bits - code @ code.T) // 2 + bits * np.eye(n_languages, dtype=int)
         if distances.min() > apart and (n_languages < 2 or (np.abs(code.sum(0)) < n_languages).all()):
             best, apart = code, int(distances.min())
     return best if best is not None else draw.choice([-1, 1], (n_languages, bits))
@@ -76,7 +82,7 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Learn from at most ``per_language`` texts of each language in ``labels`` (key and ``lang``)."""
+    """Learn from at most ``per_language`` texts of each language in ``labels`` (key and ``lang``), 20,000 over all."""
     return LanguageModel(*collect_features(labelled_sample(docs, labels, key, "lang", per_language), letter_grams))
 
 
@@ -86,8 +92,9 @@ _PREDICTED = StructType([StructField("lang", StringType()), StructField("score",
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Documents with a struct ``language``: ``lang``, ``score``, ``ambiguous``.
 
-    Every row stays; an earlier ``language`` column is replaced. Texts that are null
-    or have no letter are ``und`` with score 0, as all are without a training text.
+    Every row stays, repeated ones too, and equal texts get equal results; an earlier
+    ``language`` column is replaced. Texts are read whole, however long. Those that are
+    null or have no letter are ``und`` with score 0, as all are without a training text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.casts import blank_to_null
+from ..operators import events as E
+from ..operators import heatmap as H
 from ..operators import listings as L
+from ..operators import manifest as M
 from ..operators import scoring as S
+from ..sinks.writers import path_exists, write_parquet_by_city
 from ..sources import tables as T
 from ..sources.csv_dumps import read_fixed_feed, read_manifest, read_publisher_lines, read_rental_dumps
-from ..sources.feeds import FeedSpec
+from ..sources.feeds import FIXED_FEEDS, FeedSpec
+from ..streaming.ingest import land_lines
+from . import jobs
 
 #: File names of the monthly rental dumps by the table they fill.
 RENTAL_DUMPS = {
@@ -77,3 +83,34 @@ def import_publisher_files(spark: SparkSession, root: str, pattern: str, manifes
     """Fill the tables of publisher files from the files under ``root`` that match ``pattern``, and their JSON manifest."""
     _replace(read_publisher_lines(spark, f"{root.rstrip('/')}/{pattern}", root), folder, T.FEED_FILES)
     _replace(read_manifest(spark, manifest), folder, T.FEED_MANIFEST)
+
+
+def archived_lines(spark: SparkSession, archive: str) -> DataFrame:
+    """Lines of publisher files in ``<archive>/file_name=<name>/``, one text file each, the name written as Spark writes partitions."""
+    lines = read_publisher_lines(spark, f"{archive.rstrip('/')}/file_name=*/*", archive)
+    name = F.regexp_extract("file_name", r"file_name=([^/]+)/", 1)
+    return lines.withColumn("file_name", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
+
+
+def import_safety_events(spark: SparkSession, exports: Mapping[str, str], lines: DataFrame, manifest: str, target: str) -> DataFrame:
+    """Load CSV exports of the fixed feeds and the publisher files of a JSON manifest into one event table.
+
+    ``exports`` gives the path of each fixed feed by its name, and ``lines`` are those of the publisher
+    files. The lines land in ``<target>/landing``, where the incremental ingest picks them up; the
+    events, with the feed or file they come from as ``source``, replace ``<target>/imported_events``, and their
+    heatmap ``<target>/imported_heatmap``. A missing manifest or file, or a feed of another width than its
+    layout, is an error, found before anything is written. Returns the written events.
+    """
+    if not path_exists(spark, manifest):
+        raise jobs.ManifestError(f"no manifest at {manifest}")
+    feeds = [(spec, read_fixed_feed(spark, exports[spec.name], spec)) for spec in FIXED_FEEDS]
+    entries = read_manifest(spark, manifest)
+    jobs.check_manifest(entries, lines)
+    landing = f"{target.rstrip('/')}/landing"
+    land_lines(lines, landing)
+    events = M.manifest_events(entries, lines).withColumnRenamed("file_name", "source").select("source", *E.EVENT_COLUMNS)
+    for spec, raw in feeds:
+        events = events.unionByName(E.normalise_feed(raw, spec).withColumn("source", F.lit(spec.name)))
+    written = write_parquet_by_city(events, f"{target.rstrip('/')}/imported_events", whole=True)
+    write_parquet_by_city(H.heatmap(written), f"{target.rstrip('/')}/imported_heatmap", whole=True)
+    return written

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 import os
+from pathlib import Path
 
 import pytest
 
@@ -92,3 +93,22 @@ def test_publishing_replaces_rows_and_keeps_the_table():
     writers.publish_jdbc(appended, "jdbc:x", "t", mode="append")
     assert replaced.calls == [("mode", "overwrite"), ("truncate", "true"), ("jdbc:x", "t", "overwrite", {"user": "u"})]
     assert appended.calls == [("mode", "append"), ("jdbc:x", "t", "append", {})]
+
+
+def test_safety_import_stops_before_writing(spark, scratch):
+    """A missing manifest, a missing publisher file and a feed of another width; the rows are made up for the test."""
+    exports = {}
+    for spec in feeds.FIXED_FEEDS:
+        exports[spec.name] = f"{scratch}/{spec.name}.csv"
+        Path(exports[spec.name]).write_text(",".join(f"h{k}" for k in range(len(spec.columns))) + "\n")
+    lines = spark.createDataFrame([("a.csv", 1, "x", None)], "file_name string, line_no int, line string, arrived_at timestamp")
+    manifest, target = f"{scratch}/manifest.json", f"{scratch}/out"
+    with pytest.raises(jobs.ManifestError, match="no manifest"):
+        imports.import_safety_events(spark, exports, lines, manifest, target)
+    Path(manifest).write_text('{"file": [{"file_name": "gone.csv", "delimiter": ",", "header": "true"}]}')
+    with pytest.raises(jobs.ManifestError, match="gone.csv"):
+        imports.import_safety_events(spark, exports, lines, manifest, target)
+    Path(exports["incident_history"]).write_text("one,two\n")
+    with pytest.raises(feeds.LayoutError):
+        imports.import_safety_events(spark, exports, lines, manifest, target)
+    assert not Path(target).exists()

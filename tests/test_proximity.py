@@ -85,6 +85,27 @@ def test_knn_edge_cases_match_brute_force(spark):
     assert_same_rows(got.collect(), want, KNN_COLUMNS)
 
 
+def test_knn_sends_no_cells_of_probes_through_the_driver(spark, scratch):
+    """Few probes have many cells, so a join that broadcasts these outgrows the driver."""
+    cuts = []
+
+    def cut(df):
+        cuts.append(df._jdf.queryExecution().executedPlan().toString())
+        df.write.parquet(f"{scratch}/{len(cuts)}")
+        return spark.read.parquet(f"{scratch}/{len(cuts)}")  # of a small known size
+
+    ev = _events(spark, [(f"e{i}", None, None, "c", 1, 10.0 + i / 500, 10.0) for i in range(90)])
+    near = P.nearest_for_probes(_probes(spark, [("c", 10.0, 10.0), ("c", 10.1, 10.0)]), ev, k=5, materialise=cut)
+    for plan in [*cuts, near._jdf.queryExecution().executedPlan().toString()]:
+        lines = plan.splitlines()
+        depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+        for i, line in enumerate(lines):
+            if "BroadcastExchange" in line:
+                end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+                assert not any("Generate explode" in below for below in lines[i:end])
+    assert near.count() == 10
+
+
 def test_radius_wraps_antimeridian_poles_and_junk_latitudes(spark):
     ev = _events(spark, [
         ("w", None, None, "c", 1, 10.0, -179.999),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import duckdb
 import pytest
@@ -124,6 +125,39 @@ def test_radius_wraps_antimeridian_poles_and_junk_latitudes(spark):
     assert want == {(10.0, "w"), (89.999, "pole"), (88.5, "junk")}
 
 
+def test_pairs_within_a_radius_are_found_in_one_join(spark):
+    ev = _events(spark, [("e", None, None, "c", 1, 10.0, 10.0)])
+    plan = P.events_within_radius(_probes(spark, [("c", 10.0, 10.0)]), ev, 500.0)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join " in line for line in plan.splitlines()) == 1
+
+
+def test_counts_in_crowded_cells_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(P, "CELL_EVENTS", 60)
+    monkeypatch.setattr(P, "CELL_PROBES", 7)
+    rnd = random.Random(5)
+    middles = [(37.77, -122.42), (10.0, 179.9995), (10.0, -179.9995), (89.999, 50.0), (0.0, 0.0), (-60.0, 20.0)]
+    around = [(lat + rnd.gauss(0, 0.004), lon + rnd.gauss(0, 0.004)) for lat, lon in middles for _ in range(150)]
+    ev = [(f"e{i}", None, None, "c", rnd.choice((1, 2)), *place) for i, place in enumerate(around + around[::9])]
+    probes = [("c", *place) for place in around[::5]] + [("c", 50.0, 50.0), ("other", 37.77, -122.42)]
+    got = P.safety_counts(_probes(spark, probes), _events(spark, ev), 500.0, ("city", "latitude", "longitude")).collect()
+    want = set()
+    for city, lat, lon in probes:
+        near = [e[4] for e in ev if e[3] == city and haversine_m(lat, lon, e[5], e[6]) <= 500.0]
+        want.add((city, lat, lon, len(near), near.count(1), near.count(2)))
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+@pytest.mark.parametrize("query", ["neighbourhood_safety_profile"])
+def test_counts_do_not_measure_every_pair(spark, monkeypatch, query):
+    from staywise.plans import proximity as PP
+
+    def measured(*_):
+        raise AssertionError("a distance for each listing and event near it")
+
+    monkeypatch.setattr(P, "haversine_m", measured)
+    assert getattr(PP, query)(spark, sample_dir("sf0.001")).columns
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_sample_tables_match_brute_force(spark, folder):
     src = sample_dir(folder)

@@ -8,10 +8,9 @@ fixed rule fits. Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +42,6 @@ HOST_RULES = (
 #: A mined rule holds for this share of the decided URLs at least, and is right this often among them.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.01, 0.8
 
-#: Tokens of one URL that are mined for combinations: those whose verdicts differ most from the usual. A path that many
-#: URLs share would otherwise count in all its subsets. Rules of a single token are mined for every token.
-COMBINED_TOKENS = 8
-
 
 def split_url(url: Column) -> tuple[Column, Column]:
     """Host in lower case and path of a URL; both empty for a null one or one without ``://``."""
@@ -80,55 +75,90 @@ def url_tokens(host: Column, path: Column) -> Column:
     )
 
 
-def _single_rules(decided: DataFrame, total: int, usual: dict[str, float]) -> DataFrame:
-    """How often each common token goes with each verdict: ``token``, ``verdict``, ``confidence``, ``support`` and ``tells``.
-
-    A token is common from ``MIN_SUPPORT`` on, so there are no more of them than a URL has tokens, divided by that share.
-    """
+def _single_rules(decided: DataFrame, total: int, verdicts: Iterable[str]) -> DataFrame:
+    """How often each token goes with each verdict: ``token``, its count ``n``, ``verdict``, ``confidence`` and ``support``."""
+    verdicts = list(verdicts)
     counts = decided.select(F.explode("tokens").alias("token"), "verdict").groupBy("token").agg(
-        F.count("*").alias("n"), *(F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}") for verdict in usual)
+        F.count("*").alias("n"), *(F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}") for verdict in verdicts)
     )
-    share = {verdict: F.col(f"n_{verdict}") / F.col("n") for verdict in usual}
-    tells = F.greatest(F.lit(0.0), *(F.abs(share[verdict] - known) for verdict, known in usual.items()))
-    each = [F.struct(F.lit(v).alias("verdict"), share[v].alias("confidence"), (F.col(f"n_{v}") / total).alias("support")) for v in usual]
-    return counts.select("token", "n", tells.alias("tells"), F.inline(F.array(*each)))
+    share = {verdict: F.col(f"n_{verdict}") / F.col("n") for verdict in verdicts}
+    each = [F.struct(F.lit(v).alias("verdict"), share[v].alias("confidence"), (F.col(f"n_{v}") / total).alias("support")) for v in verdicts]
+    return counts.select("token", "n", F.inline(F.array(*each)))
+
+
+def _combinations(examples: DataFrame, total: int, min_support: float, min_confidence: float) -> list[DataFrame]:
+    """Combinations of two tokens or more, a table for each length: ``verdict``, ``tokens``, ``right`` and ``wrong``.
+
+    ``examples`` has a ``verdict``, the tokens to combine as ``rest``, in the same order everywhere, and how many URLs
+    with these have that verdict (``right``) or another (``wrong``). One token is added at a time, if that takes wrong
+    URLs away and leaves enough right ones: otherwise the combination is as sure without it. A combination is given
+    up when too many wrong URLs hold all tokens that could still be added. So every rule that no part of it beats
+    is found, without counting all subsets of a path that many URLs share.
+    """
+    group, found = ["verdict", "part"], []
+    rows = examples.withColumn("part", F.array().cast("array<string>"))
+    while True:
+        whole = rows.groupBy(*group).agg(F.sum("right").alias("_right"), F.sum("wrong").alias("_wrong"))
+        added = write_shared(
+            rows.select(*group, F.explode("rest").alias("token"), "right", "wrong")
+            .groupBy(*group, "token")
+            .agg(F.sum("right").alias("right"), F.sum("wrong").alias("wrong"))
+            .join(whole, group)
+            .where((F.col("right") / total >= min_support) & (F.col("wrong") < F.col("_wrong")))
+            .groupBy(*group, (F.col("_right") / (F.col("_right") + F.col("_wrong"))).alias("_sure"))
+            .agg(F.collect_list(F.struct("token", "right", "wrong")).alias("added"), F.max("right").alias("_most"))
+        )
+        useful = rows.join(added, group).withColumn("rest", F.array_intersect("rest", F.col("added.token")))
+        staying = F.sum(F.when(F.size("rest") == F.size("added"), F.col("wrong")).otherwise(0)).alias("_staying")
+        best = F.col("_most") / (F.col("_most") + F.col("_staying"))
+        hopeful = write_shared(
+            added.join(useful.groupBy(*group).agg(staying), group)
+            .where((best >= min_confidence) & ((F.size("part") == 0) | (best > F.col("_sure"))))
+            .select(*group, "added")
+        )
+        if hopeful.isEmpty():
+            return found[1:]
+        found.append(hopeful.select(*group, F.inline("added")).select("verdict", F.array_sort(F.concat("part", F.array("token"))).alias("tokens"), "right", "wrong"))
+        rows = write_shared(
+            useful.join(hopeful.select(*group), group)
+            .select(*group, "rest", "right", "wrong", F.posexplode("rest").alias("_at", "token"))
+            .select("verdict", F.concat("part", F.array("token")).alias("part"), F.expr("slice(rest, _at + 2, size(rest))").alias("rest"), "right", "wrong")
+            .groupBy(*group, "rest")
+            .agg(F.sum("right").alias("right"), F.sum("wrong").alias("wrong"))
+        )
 
 
 def mine_rules(decided: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that go with one verdict: ``rule_id``, ``tokens``, ``verdict``, ``confidence``, ``support``.
 
     ``decided`` has ``tokens`` and ``verdict``. Of two rules with the same verdict, the longer one goes when a part of it is as sure.
-    So a token that is always right needs no company, and only the others are combined, up to ``COMBINED_TOKENS`` of a URL.
+    So a token that is always right needs no company, and only the others are combined.
     """
     decided = write_shared(decided.select("tokens", "verdict", F.monotonically_increasing_id().alias("_url")))
     sizes = {row["verdict"]: row["count"] for row in decided.groupBy("verdict").count().collect()}
     total = sum(sizes.values())
     if not total:
         return decided.select(F.xxhash64("tokens").alias("rule_id"), "tokens", "verdict", F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support"))
-    singles = write_shared(_single_rules(decided, total, {verdict: n / total for verdict, n in sizes.items()}).where(F.col("n") >= min_support * total))
-    alone = singles.where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
-    unsure = singles.groupBy("token").agg(F.max("confidence").alias("most"), F.first("tells").alias("tells")).where("most < 1")
-    ranked = F.array_sort(F.collect_list(F.struct((-F.col("tells")).alias("order"), "token")))
-    marked = (
+    singles = write_shared(_single_rules(decided, total, sizes).where(F.col("n") >= min_support * total))
+    rules = singles.where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)).select(
+        F.array("token").alias("tokens"), "verdict", "confidence", "support"
+    )
+    unsure = singles.groupBy("token", "n").agg(F.max("confidence").alias("most")).where("most < 1")
+    rarest_first = F.array_sort(F.collect_list(F.struct("n", "token")))["token"]
+    counts = [F.struct(F.lit(v).alias("verdict"), F.col(f"n_{v}").alias("right"), (F.col("n") - F.col(f"n_{v}")).alias("wrong")) for v in sizes]
+    examples = write_shared(
         decided.select("_url", "verdict", F.explode("tokens").alias("token"))
         .join(F.broadcast(unsure), "token")
         .groupBy("_url", "verdict")
-        .agg(F.slice(ranked, 1, COMBINED_TOKENS)["token"].alias("_telling"))
-        .select(F.concat("_telling", F.array(F.concat(F.lit("verdict:"), F.col("verdict")))).alias("items"))
+        .agg(rarest_first.alias("rest"))
+        .groupBy("rest")
+        .agg(F.count("*").alias("n"), *(F.count_if(F.col("verdict") == v).alias(f"n_{v}") for v in sizes))
+        .select("rest", F.inline(F.array(*counts)))
     )
-    # The other URLs count for the share that a rule must hold for, so that share is taken of all.
-    combined = marked.count()
-    rules = alone.select(F.array("token").alias("tokens"), "verdict", "confidence", "support")
-    if combined:
-        share = min(1.0, min_support * total / combined)
-        found = FPGrowth(itemsCol="items", minSupport=share, minConfidence=min_confidence).fit(marked).associationRules
-        longer = found.where(F.col("consequent")[0].startswith("verdict:") & (F.size("antecedent") > 1)).select(
-            F.array_sort("antecedent").alias("tokens"),
-            F.substr(F.col("consequent")[0], F.lit(len("verdict:") + 1)).alias("verdict"),
-            "confidence",
-            (F.col("support") * combined / total).alias("support"),
-        )
-        rules = rules.unionByName(longer)
+    confidence = F.col("right") / (F.col("right") + F.col("wrong"))
+    for longer in _combinations(examples, total, min_support, min_confidence):
+        longer = longer.select("tokens", "verdict", confidence.alias("confidence"), (F.col("right") / total).alias("support"))
+        rules = rules.unionByName(longer.where(F.col("confidence") >= min_confidence))
     rules = write_shared(rules)
     shorter = rules.select(
         F.explode("tokens").alias("_token"),

@@ -317,6 +317,16 @@ def test_mined_rules_equal_plain_counting(spark):
     }
 
 
+def test_rules_of_more_tokens_than_eight_are_mined(spark):
+    """Each token is missing in one wrong URL, so that only all ten together are always right."""
+    tokens = [f"path:t{k}" for k in range(10)]
+    decided = [(tokens, "block")] * 40 + [([own for own in tokens if own != token], "allow") for token in tokens]
+    found = url_filters.mine_rules(spark.createDataFrame(decided, "tokens array<string>, verdict string"), 0.01, 0.97).collect()
+    assert {(tuple(r["tokens"]), r["verdict"]): round(r["confidence"], 9) for r in found} == {
+        **{(tuple(part), "block"): round(40 / 41, 9) for part in combinations(tokens, 9)}, (tuple(tokens), "block"): 1.0
+    }
+
+
 def test_limits_hardly_change_with_one_more_document(spark):
     def limits(n):
         rows = [("en", "big", 0.001 * (k % 50)) for k in range(500)] + [("en", "own", 0.2 + 0.001 * (k % 7)) for k in range(n)]

@@ -147,6 +147,21 @@ def test_counts_in_crowded_cells_match_brute_force(spark, monkeypatch):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_counting_is_dealt_to_many_tasks_although_it_has_few_bytes(spark, monkeypatch):
+    from pyspark import TaskContext
+
+    counted = P.count_within
+
+    def marked(*args):
+        return counted(*args) * (TaskContext.get().partitionId() + 1)
+
+    monkeypatch.setattr(P, "count_within", marked)
+    places = [("c", 10.0 + i / 10, 20.0) for i in range(100)]
+    ev = [(f"e{i}", None, None, *place[:1], 1, *place[1:]) for i, place in enumerate(places)]
+    got = P.safety_counts(_probes(spark, places), _events(spark, ev), 500.0, ("city", "latitude", "longitude")).collect()
+    assert len(got) == 100 and len({r.events for r in got}) > 20
+
+
 @pytest.mark.parametrize("query", ["neighbourhood_safety_profile"])
 def test_counts_do_not_measure_every_pair(spark, monkeypatch, query):
     from staywise.plans import proximity as PP

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from staywise.operators import manifest as M
 from staywise.plans import safety
@@ -92,6 +93,14 @@ def test_window_bounds_inclusive_and_dedup_per_file(spark):
                         (8, "out_of_window")}
 
 
+def test_lines_of_one_file_are_loaded_by_many_tasks(spark):
+    lines = ["id,when,what,lat,lon", *(f"{i},2024-01-15,x,1.5,2.5" for i in range(200))]
+    records = M.entry_records(_manifest(spark, [{}]), _files(spark, {"f1": lines}).coalesce(1))
+    for rows in (records, M.distinct_records(records)):
+        assert rows.count() == 200
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_headerless_positions_and_date_format(spark):
     files = {"f2": ["x;01/12/2024;z;1.5;2.5", "y;1/12/2024;z;1.5;2.5"]}
     m = _manifest(spark, [dict(file_name="f2", header="false", delimiter=";", id_column_name="_c0",

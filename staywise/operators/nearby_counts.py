@@ -84,9 +84,12 @@ def count_within(places: pd.DataFrame, points: pd.DataFrame, radius_m: float, si
 
         outer = width(near[who, row], np.minimum(cosines[0], cosines[1])) * (1 + _SLACK) + _SLACK * size
         inner = width(far[who, row], np.maximum(cosines[0], cosines[1])) * (1 - _SLACK) - _SLACK * size
-        # Around a pole, or where the circle may reach round the earth, all points of the strip are measured.
+        # Around a pole, or where the circle may reach round the earth, a strip is taken as a whole. Its farthest
+        # point can be across the pole. Only if that may be outside the circle, all points of the strip are measured.
         whole = polar[at] | (np.abs(east[at]) + outer > 170.0)
-        outer, inner = np.where(whole, 1e6, outer), np.where(whole, -1.0, inner)
+        across = np.minimum(180.0 - middle[at] - low[who, row], 180.0 + middle[at] + high[who, row])
+        full = np.sin(np.radians(np.minimum(across, 180.0)) / 2) ** 2 <= reach * (1 - _SLACK)
+        outer, inner = np.where(whole, 1e6, outer), np.where(whole, np.where(full, 1e6, -1.0), inner)
         base = 4.0 * (first[at] + row)
 
         def edge(x: np.ndarray, side: str) -> np.ndarray:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pytest
 
+from staywise.operators import nearby_counts as N
 from staywise.operators import proximity as P
 from staywise.plans import rentals, safety
 
@@ -162,6 +166,46 @@ def test_counting_is_dealt_to_many_tasks_although_it_has_few_bytes(spark, monkey
     assert len(got) == 100 and len({r.events for r in got}) > 20
 
 
+def test_points_at_a_pole_are_not_measured_one_by_one(monkeypatch):
+    """Latitudes of 90 are common mistakes in feeds, with a different longitude each."""
+    measured, distances = [], N.distances_m
+    monkeypatch.setattr(N, "distances_m", lambda *args: measured.append(len(args[0])) or distances(*args))
+    size = P._cell_size(500.0)[1]
+    row = int(180.0 // size)
+    bottom = row * size - 90.0
+
+    def filed(latitudes):
+        rows = pd.DataFrame({"latitude": latitudes, "longitude": [i * 0.07 % 360.0 - 180.0 for i in range(len(latitudes))]})
+        return rows.assign(_lat=rows.latitude, _lon=rows.longitude, _tile=1, _cx=-1, _cy=row, events=1)
+
+    places = filed([90.0] * 300 + [89.9965, 89.9985])
+    points = filed([90.0] * 4000 + [*np.linspace(bottom, 90.0, 900)])
+    sums = N.count_within(places, points, 500.0, size, ["events"])[:, 0]
+    want = [sum(distances(p.latitude, p.longitude, points.latitude, points.longitude) <= 500.0) for p in places.itertuples()]
+    assert sums.tolist() == want
+    assert sum(measured) < len(places) * len(points) / 10
+
+
+def test_tasks_grow_in_number_with_pairs_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(P, "CELL_EVENTS", 10)
+    monkeypatch.setattr(P, "CELL_PROBES", 10)
+    places = [("c", 10.001 + i * 1e-6, 20.001) for i in range(400)]
+    ev = [(f"e{i}", None, None, "c", 1, *place[1:]) for i, place in enumerate(places)]
+    counts = P.safety_counts(_probes(spark, places), _events(spark, ev), 500.0, ("city", "latitude", "longitude"))
+    tasks = re.findall(r"RepartitionByExpression \[_group#\d+L?\], (\d+)", counts._jdf.queryExecution().optimizedPlan().toString())
+    assert len(tasks) == 2 and all(int(n) * P.TASK_GROUPS >= 40 * 40 for n in tasks)
+
+
+def test_listings_at_one_position_are_split_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(P, "CELL_PROBES", 20)
+    monkeypatch.setattr(P, "count_within", lambda places, *_: np.full((len(places), 2), len(places)))
+    probes = spark.range(300).selectExpr("'c' as city", "id", "10.001D as latitude", "20.001D as longitude")
+    ev = _events(spark, [("e", None, None, "c", 1, 10.001, 20.001)])
+    sizes = [r.events for r in P.safety_counts(probes, ev, 1.0).collect()]
+    # Each listing is counted in the nine cells around it, with some twenty others at a time.
+    assert len(sizes) == 300 and max(sizes) < 9 * 60
+
+
 @pytest.mark.parametrize("query", ["neighbourhood_safety_profile"])
 def test_counts_do_not_measure_every_pair(spark, monkeypatch, query):
     from staywise.plans import proximity as PP

@@ -41,13 +41,14 @@ def count_within(places: pd.DataFrame, points: pd.DataFrame, radius_m: float, si
     ``_tile`` with its column ``_cx`` and row ``_cy``, ``size`` degrees wide. Only points of the same tile count.
     """
     sums = np.zeros((len(places), len(values)))
-    tiles = np.unique(points["_tile"])
+    tiles, filed = np.unique(points["_tile"], return_counts=True)
     found = np.searchsorted(tiles, places["_tile"])
     known = found < len(tiles)
     known[known] = tiles[found[known]] == places["_tile"].to_numpy()[known]
     if not known.any():
         return sums
-    strips = int(np.clip(np.sqrt(len(points) / len(tiles)) / 4, 1, 512))
+    # Strips suit the tile of the average point, not the average tile, so a crowded one among sparse ones gets enough.
+    strips = int(np.clip(np.sqrt((filed.astype(float) ** 2).sum() / max(len(points), 1)) / 4, 1, 512))
     height = size / strips
 
     # A strip's points have keys around four times its number, by their longitude in units of the tile.

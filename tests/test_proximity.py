@@ -186,6 +186,23 @@ def test_points_at_a_pole_are_not_measured_one_by_one(monkeypatch):
     assert sum(measured) < len(places) * len(points) / 10
 
 
+def test_sparse_tiles_do_not_make_a_crowded_one_slower(monkeypatch):
+    size, random_numbers = 0.0045, np.random.default_rng(5)
+
+    def tile(number: int, rows: int) -> pd.DataFrame:
+        lat, lon = ((cell + random_numbers.random(rows)) * size - edge for cell, edge in ((28400, 90.0), (12800 + 3 * number, 180.0)))
+        return pd.DataFrame({"_tile": number, "_cx": 12800 + 3 * number, "_cy": 28400, "_lat": lat, "_lon": lon, "latitude": lat, "longitude": lon, "events": 1})
+
+    measured, distances = [], N.distances_m
+    monkeypatch.setattr(N, "distances_m", lambda *places: measured.append(len(places[0])) or distances(*places))
+    places, crowded = tile(0, 200), tile(0, 20_000)
+    alone = N.count_within(places, crowded, 500.0, size, ["events"])
+    few = sum(measured)
+    among = N.count_within(places, pd.concat([crowded, *(tile(k, 10) for k in range(1, 50))]), 500.0, size, ["events"])
+    assert (among == alone).all()
+    assert sum(measured) - few < 1.5 * few
+
+
 def test_tasks_grow_in_number_with_pairs_of_blocks(spark, monkeypatch):
     monkeypatch.setattr(P, "CELL_EVENTS", 10)
     monkeypatch.setattr(P, "CELL_PROBES", 10)

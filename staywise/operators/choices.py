best_choice_listings counts nearby events once, not twice

Symptom: best_choice_listings used 996 CPU seconds per GB of input, and its count of nearby events ran in two equal stages.
Evidence: unbeaten() reads its rows twice, for the sizes of groups and for their blocks, so everything that makes the rows was computed twice.
Fix: unbeaten() writes its rows to a checkpoint first and reads both from there; there is one row per scored listing.
Effect: at 1 GB of input CPU 2832 -> 795 s, shuffle 1.91 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.68 GB, longest task 27 -> 6 s, peak JVM execution memory of a task 351 -> 317 MB; at 6 GB of input CPU 10919 -> 5701 s, shuffle 11.23 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.06 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 2613 -> 2113 s, shuffle 1.80 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 313 -> 313 MB.

@@ -37,6 +37,8 @@ def unbeaten(rows: DataFrame, group: list[str], costs: list[str]) -> DataFrame:
     A large group is cut into blocks. Each block first keeps its own best rows, which are
     few; then every two blocks of what is left are compared in a task of their own.
     """
+    # Both the sizes of groups and their blocks need the rows, which can be costly to compute.
+    rows = cut_lineage(rows)
     keys, names = ["_block", "_blocks", *group], rows.columns
 
     def best(block: pd.DataFrame) -> pd.DataFrame:

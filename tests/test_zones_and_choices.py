@@ -75,3 +75,16 @@ def test_unbeaten_rows_of_groups_of_any_size(spark, monkeypatch, block_rows):
     found = choices.unbeaten(table, ["kind"], ["cost", "other"])
     assert found.columns == table.columns and sorted(repr(tuple(r)) for r in found.collect()) == expected
     assert choices.unbeaten(table.where(F.lit(False)), ["kind"], ["cost"]).count() == 0
+
+
+def test_rows_to_compare_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    rows = [("a", k, 9 - k) for k in range(10)] + [(None, 1, 1), (None, 1, 1), (None, 2, 1)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "kind string, cost long, other long")
+    found = choices.unbeaten(table, ["kind"], ["cost", "other"]).collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, rows[:-1])) and computed.value == len(rows)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,12 +106,20 @@ def import_safety_events(spark: SparkSession, exports: Mapping[str, str], lines:
         raise jobs.ManifestError(f"no manifest at {manifest}")
     feeds = [(spec, read_fixed_feed(spark, exports[spec.name], spec)) for spec in FIXED_FEEDS]
     entries = read_manifest(spark, manifest)
+    # The check, the landing folder and the events all need the lines, whose files are read and numbered once.
+    lines = lines.persist(StorageLevel.DISK_ONLY)
+    try:
+        return _write_safety_events(feeds, entries, lines, target.rstrip("/"))
+    finally:
+        lines.unpersist()
+
+
+def _write_safety_events(feeds: list[tuple[FeedSpec, DataFrame]], entries: DataFrame, lines: DataFrame, target: str) -> DataFrame:
     jobs.check_manifest(entries, lines)
-    landing = f"{target.rstrip('/')}/landing"
-    land_lines(lines, landing)
+    land_lines(lines, f"{target}/landing")
     events = M.manifest_events(entries, lines).withColumnRenamed("file_name", "source").select("source", *E.EVENT_COLUMNS)
     for spec, raw in feeds:
         events = events.unionByName(E.normalise_feed(raw, spec).withColumn("source", F.lit(spec.name)))
-    written = write_parquet_by_city(events, f"{target.rstrip('/')}/imported_events", whole=True)
-    write_parquet_by_city(H.heatmap(written), f"{target.rstrip('/')}/imported_heatmap", whole=True)
+    written = write_parquet_by_city(events, f"{target}/imported_events", whole=True)
+    write_parquet_by_city(H.heatmap(written), f"{target}/imported_heatmap", whole=True)
     return written

@@ -112,3 +112,30 @@ def test_safety_import_stops_before_writing(spark, scratch):
     with pytest.raises(feeds.LayoutError):
         imports.import_safety_events(spark, exports, lines, manifest, target)
     assert not Path(target).exists()
+
+
+def test_safety_import_reads_publisher_lines_once(spark, scratch):
+    """Feeds without rows and one publisher file with a repeated record and an empty line, made up for the test."""
+    exports, read = {}, spark.sparkContext.accumulator(0)
+    for spec in feeds.FIXED_FEEDS:
+        exports[spec.name] = f"{scratch}/{spec.name}.csv"
+        Path(exports[spec.name]).write_text(",".join(spec.columns) + "\n")
+    entry = {
+        "file_name": "a.csv", "city_name": "x", "info_type": "1", "header": "true", "delimiter": ",", "id_column_name": "i",
+        "occur_date_column_name": "d", "description_column_name": "t", "latitude_column_name": "y", "longitude_column_name": "x",
+        "from_date": "2020-01-01", "to_date": "2020-01-31",
+    }
+    Path(f"{scratch}/manifest.json").write_text(json.dumps({"file": [entry]}))
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    texts = ["i,d,t,y,x", "1,2020-01-05,a,40.0,-70.0", "1,2020-01-05,a,40.0,-70.0", ""]
+    rows = [("a.csv", k, text, None) for k, text in enumerate(texts, 1)] + [("unlisted.csv", 1, "z", None)]
+    schema = "file_name string, line_no int, line string, arrived_at timestamp"
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schema)
+    found = imports.import_safety_events(spark, exports, lines, f"{scratch}/manifest.json", f"{scratch}/out")
+    assert [(r.source, r.id, r.city) for r in found.collect()] == [("a.csv", "1", "x")]
+    assert spark.read.parquet(f"{scratch}/out/landing").count() == len(rows) == read.value
+    assert not lines.is_cached
